@@ -55,13 +55,13 @@ def lenient_date(c: Column) -> Column:
         F.when(month == "", F.lit("1")).otherwise(month),
         F.when(day == "", F.lit("1")).otherwise(day),
     )
-    return F.when(s.rlike(_LENIENT_SHAPE), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(s.rlike(_LENIENT_SHAPE), F.try_to_date(text, "yyyy-M-d"))
 
 
 def file_date(path: Column) -> Column:
     """The day in a daily file name such as ``.../orders_2025-03-05.json``."""
     day = F.regexp_extract(path, _FILE_DAY, 1)
-    return F.when(day != "", F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def day_key(c: Column) -> Column:

@@ -24,9 +24,12 @@ RECORD_ORDER = ("created_at", "source_file", "record_pos")
 GRAINS = ("line", "order")
 
 
-def first_records(records: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """The first record per ``order_id`` (null ids form one group)."""
-    return keep_first(records, ["order_id"], RECORD_ORDER, payload)
+def first_records(
+    records: DataFrame, payload: list[str] | None = None, extra: dict | None = None
+) -> DataFrame:
+    """The first record per ``order_id`` (null ids form one group); ``extra`` aggregates
+    (name to column) are computed over all records of the id in the same pass."""
+    return keep_first(records, ["order_id"], RECORD_ORDER, payload, extra)
 
 
 def line_grain_orders(orders: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ order_orders AS (
 )
 
 
-def _orders_clean_cte(grain: str) -> str:
+def orders_clean_cte(grain: str) -> str:
     source = "line_orders" if grain == "line" else "order_orders"
     head = LINE_ORDERS_CTE if grain == "line" else ORDER_ORDERS_CTE
     return (
@@ -144,10 +144,10 @@ orders_clean AS (
     )
 
 
-def _daily_city_sales(grain: str) -> str:
+def daily_city_sales_sql(grain: str) -> str:
     return (
         "WITH "
-        + _orders_clean_cte(grain)
+        + orders_clean_cte(grain)
         + ","
         + REFUND_TOTALS_CTE
         + """
@@ -195,7 +195,7 @@ FROM paid_lines WHERE item_unit_price IS NULL
 
 ORDERS_CLEAN_SQL = (
     "WITH "
-    + _orders_clean_cte("line")
+    + orders_clean_cte("line")
     + """
 SELECT order_id, customer_id, city, channel, order_date, items_sold, gross_revenue_eur
 FROM orders_clean
@@ -204,12 +204,12 @@ FROM orders_clean
 
 ORDERS_CLEAN_ORDER_GRAIN_SQL = (
     "WITH "
-    + _orders_clean_cte("order")
+    + orders_clean_cte("order")
     + """
 SELECT order_id, customer_id, city, channel, order_date, items_sold, gross_revenue_eur
 FROM orders_clean
 """
 )
 
-DAILY_CITY_SALES_SQL = _daily_city_sales("line")
-DAILY_CITY_SALES_ORDER_GRAIN_SQL = _daily_city_sales("order")
+DAILY_CITY_SALES_SQL = daily_city_sales_sql("line")
+DAILY_CITY_SALES_ORDER_GRAIN_SQL = daily_city_sales_sql("order")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import sales
+from tillbook.plans import analytics, approx, quality, records, sales, summaries
 from tillbook.sources.tables import SalesTables
 
 
@@ -18,29 +18,199 @@ def _tables(spark: SparkSession, tables_dir: str) -> SalesTables:
     return SalesTables(spark, tables_dir)
 
 
+# The job's datasets.
+
+
 def paid_line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of every valid item line of paid records, before deduplication."""
     return sales.paid_line_revenue(_tables(spark, tables_dir))
 
 
 def rejected_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-price lines of paid records, set aside for review."""
     return sales.rejected_items(_tables(spark, tables_dir))
 
 
 def null_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of paid records dropped because their price is missing."""
     return sales.null_price_items(_tables(spark, tables_dir))
 
 
 def orders_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per paid order of an active customer, line grain."""
     return sales.orders_clean(_tables(spark, tables_dir), grain="line")
 
 
 def orders_clean_order_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per paid order of an active customer, all valid lines of its first record."""
     return sales.orders_clean(_tables(spark, tables_dir), grain="order")
 
 
 def daily_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales by date, city and channel, net of refunds, line grain."""
     return sales.daily_city_sales(_tables(spark, tables_dir), grain="line")
 
 
 def daily_city_sales_order_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales by date, city and channel, net of refunds, order grain."""
     return sales.daily_city_sales(_tables(spark, tables_dir), grain="order")
+
+
+# Record-level views.
+
+
+def first_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.first_order_records(_tables(spark, tables_dir))
+
+
+def order_dates_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.order_dates_parsed(_tables(spark, tables_dir))
+
+
+def order_dates_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.order_dates_lenient(_tables(spark, tables_dir))
+
+
+def order_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.order_item_lines(_tables(spark, tables_dir))
+
+
+def empty_item_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.empty_item_orders(_tables(spark, tables_dir))
+
+
+def customers_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.customers_normalized(_tables(spark, tables_dir))
+
+
+def refunds_coerced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.refunds_coerced(_tables(spark, tables_dir))
+
+
+def refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.refund_totals_per_order(_tables(spark, tables_dir))
+
+
+# Reports on the daily summary.
+
+
+def top_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.top_summary_rows(_tables(spark, tables_dir))
+
+
+def net_negative_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.net_negative_groups(_tables(spark, tables_dir))
+
+
+def summary_grain_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.summary_grain_diff(_tables(spark, tables_dir))
+
+
+def city_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.city_daily_rank(_tables(spark, tables_dir))
+
+
+def running_net_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.running_net_by_city(_tables(spark, tables_dir))
+
+
+def seven_day_net_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.seven_day_net_average(_tables(spark, tables_dir))
+
+
+def city_channel_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.city_channel_month_totals(_tables(spark, tables_dir))
+
+
+# Data quality.
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.table_shape(_tables(spark, tables_dir))
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_null_profile(_tables(spark, tables_dir))
+
+
+def duplicate_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_order_records(_tables(spark, tables_dir))
+
+
+def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_customers(_tables(spark, tables_dir))
+
+
+def orphan_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_refunds(_tables(spark, tables_dir))
+
+
+def unknown_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_customer_orders(_tables(spark, tables_dir))
+
+
+def line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.line_reconciliation(_tables(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals(_tables(spark, tables_dir))
+
+
+def invalid_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_created_at(_tables(spark, tables_dir))
+
+
+def status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.status_profile(_tables(spark, tables_dir))
+
+
+# Analytics.
+
+
+def sku_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sku_daily_sales(_tables(spark, tables_dir))
+
+
+def top_skus_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_skus_by_revenue(_tables(spark, tables_dir))
+
+
+def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_revenue(_tables(spark, tables_dir))
+
+
+def refund_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.refund_rate_by_city(_tables(spark, tables_dir))
+
+
+def basket_stats_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.basket_stats_by_channel(_tables(spark, tables_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.new_vs_returning_customers(_tables(spark, tables_dir))
+
+
+def refund_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.refund_lag(_tables(spark, tables_dir))
+
+
+def hourly_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_order_profile(_tables(spark, tables_dir))
+
+
+def top_customers_by_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_customers_by_orders(_tables(spark, tables_dir))
+
+
+def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_unique_customers(_tables(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_tables(spark, tables_dir))
+
+
+def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_skus(_tables(spark, tables_dir))
