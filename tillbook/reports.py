@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import analytics, approx, quality, records, sales, summaries
+from tillbook.plans import analytics, approx, exports, job, quality, records, sales, summaries
+from tillbook.session import work_dir
 from tillbook.sources.tables import SalesTables
 
 
@@ -214,3 +215,28 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_skus(_tables(spark, tables_dir))
+
+
+# Exports and the whole job.
+
+
+def daily_summary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the per-day summary CSV files."""
+    return exports.daily_summary_files(_tables(spark, tables_dir))
+
+
+def summary_export_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the consolidated summary CSV file."""
+    return exports.summary_export_all(_tables(spark, tables_dir))
+
+
+def rejects_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the rejects CSV file."""
+    return exports.rejects_export(_tables(spark, tables_dir))
+
+
+def run_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole job on the tables, writing every output into a new folder under the
+    session's checkpoint folder; returns the stage counts."""
+    outputs = job.JobOutputs(work_dir(spark, "sales_job"))
+    return job.run_sales_job(_tables(spark, tables_dir), outputs).stages
