@@ -5,7 +5,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tillbook import reports
-from tillbook.plans import analytics_sql, quality_sql, records_sql, summaries_sql
+from tillbook.plans import analytics_sql, exports_sql, quality_sql, records_sql, summaries_sql
 
 CASES = {
     "first_order_records": records_sql.FIRST_ORDER_RECORDS_SQL,
@@ -42,6 +42,9 @@ CASES = {
     "refund_lag": analytics_sql.REFUND_LAG_SQL,
     "hourly_order_profile": analytics_sql.HOURLY_ORDER_PROFILE_SQL,
     "top_customers_by_orders": analytics_sql.TOP_CUSTOMERS_BY_ORDERS_SQL,
+    "daily_summary_files": exports_sql.DAILY_SUMMARY_FILES_SQL,
+    "summary_export_all": exports_sql.SUMMARY_EXPORT_ALL_SQL,
+    "run_sales_job": exports_sql.RUN_SALES_JOB_SQL,
 }
 ORDERED = {"top_summary_rows", "top_skus_by_revenue", "top_customers_by_orders", "city_channel_month_totals"}
 
