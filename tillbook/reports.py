@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import analytics, approx, exports, job, quality, records, sales, summaries
+from tillbook.plans import analytics, approx, exports, feed, job, quality, records, sales, summaries
 from tillbook.session import work_dir
 from tillbook.sources.tables import SalesTables
 
@@ -240,3 +240,16 @@ def run_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session's checkpoint folder; returns the stage counts."""
     outputs = job.JobOutputs(work_dir(spark, "sales_job"))
     return job.run_sales_job(_tables(spark, tables_dir), outputs).stages
+
+
+# The JSON-lines order feed.
+
+
+def order_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines parsed into order records."""
+    return feed.order_feed_ingest(_tables(spark, tables_dir))
+
+
+def order_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that do not parse under the declared order schema."""
+    return feed.order_feed_quarantine(_tables(spark, tables_dir))
