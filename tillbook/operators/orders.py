@@ -13,7 +13,7 @@ aggregate on ``order_id``; records are never exploded for this.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import exact_line_gross
@@ -32,31 +32,67 @@ def first_records(
     return keep_first(records, ["order_id"], RECORD_ORDER, payload, extra)
 
 
-def line_grain_orders(orders: DataFrame) -> DataFrame:
-    """Per order id, its first valid line over all paid records.
+WINNER_ORDER = RECORD_ORDER + ("pos",)
+WINNER_COLUMNS = ["order_id", "customer_id", "channel", "created_at", "source_file", "record_pos", "pos", "qty", "unit_price"]
 
-    Columns ``order_id, customer_id, channel, created_at, items_sold, gross_revenue_eur,
-    gross_exact``; ``items_sold`` is that line's qty and the gross its qty times price.
-    """
+
+def line_candidates(orders: DataFrame) -> DataFrame:
+    """Per paid record, its first valid line, with the full ordering key; records without
+    a valid line give no row. Columns ``WINNER_COLUMNS``."""
     per_record = filter_paid(orders).select(
-        *RECORD_ORDER,
         "order_id",
         "customer_id",
         "channel",
+        *RECORD_ORDER,
         F.get(valid_items(F.col("items")), 0).alias("line"),
     ).filter(F.col("line").isNotNull())
-    first = first_records(per_record, ["customer_id", "channel", "created_at", "line"])
-    return first.select(
+    return per_record.select(
+        *[c for c in WINNER_COLUMNS if c not in ("pos", "qty", "unit_price")],
+        F.col("line.pos").alias("pos"),
+        F.col("line.qty").alias("qty"),
+        F.col("line.unit_price").alias("unit_price"),
+    )
+
+
+def line_winners(candidates: DataFrame) -> DataFrame:
+    """The winning line per order id among candidate lines (or among earlier winners and
+    new candidates: the rule is associative, so winners can be merged batch by batch)."""
+    return keep_first(
+        candidates, ["order_id"], WINNER_ORDER, [c for c in WINNER_COLUMNS if c != "order_id"]
+    )
+
+
+def winner_key(prefix: str = "") -> Column:
+    """The ordering key of a winner row as a comparable struct (nulls last)."""
+    created = F.col(prefix + "created_at")
+    return F.struct(
+        created.isNull(), created, *[F.col(prefix + c) for c in ("source_file", "record_pos", "pos")]
+    )
+
+
+def winners_as_orders(winners: DataFrame) -> DataFrame:
+    """Winner lines as order rows: ``order_id, customer_id, channel, created_at,
+    items_sold, gross_revenue_eur, gross_exact``."""
+    return winners.select(
         "order_id",
         "customer_id",
         "channel",
         "created_at",
-        F.col("line.qty").alias("items_sold"),
-        (F.col("line.qty") * F.col("line.unit_price")).alias("gross_revenue_eur"),
-        exact_line_gross(F.col("line.qty"), F.col("line.unit_price")).alias("gross_exact"),
+        F.col("qty").alias("items_sold"),
+        (F.col("qty") * F.col("unit_price")).alias("gross_revenue_eur"),
+        exact_line_gross(F.col("qty"), F.col("unit_price")).alias("gross_exact"),
     )
 
 
+def line_grain_orders(orders: DataFrame) -> DataFrame:
+    """Per order id, its first valid line over all paid records.
+
+    Columns ``order_id, customer_id, channel, created_at, items_sold, gross_revenue_eur,
+    gross_exact``; ``items_sold`` is that line's qty and the gross its qty times price.
+    """
+    return winners_as_orders(line_winners(line_candidates(orders)))
+
+
 def order_grain_orders(orders: DataFrame) -> DataFrame:
     """Per order id, all valid lines of its first paid record; no row when that record
     has none (a later copy is never used instead)."""

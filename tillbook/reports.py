@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import analytics, approx, exports, feed, job, quality, records, sales, summaries
+from tillbook.plans import (
+    analytics,
+    approx,
+    exports,
+    feed,
+    incremental,
+    job,
+    quality,
+    records,
+    sales,
+    summaries,
+)
 from tillbook.session import work_dir
 from tillbook.sources.tables import SalesTables
 
@@ -253,3 +264,19 @@ def order_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that do not parse under the declared order schema."""
     return feed.order_feed_quarantine(_tables(spark, tables_dir))
+
+
+# Incremental runs.
+
+DAY_RANGE = ("2025-03-10", "2025-03-16")
+
+
+def orders_clean_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """orders_clean built by merging the order files one day at a time into a new target
+    under the session's checkpoint folder."""
+    return incremental.merge_orders_by_day(_tables(spark, tables_dir), work_dir(spark, "orders_clean_merge"))
+
+
+def daily_sales_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary over the records of file days 2025-03-10 to 2025-03-16 only."""
+    return incremental.daily_sales_day_range(_tables(spark, tables_dir), *DAY_RANGE)
