@@ -17,6 +17,7 @@ from tillbook.plans import (
     feed,
     incremental,
     job,
+    models,
     quality,
     records,
     sales,
@@ -280,3 +281,21 @@ def orders_clean_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sales_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary over the records of file days 2025-03-10 to 2025-03-16 only."""
     return incremental.daily_sales_day_range(_tables(spark, tables_dir), *DAY_RANGE)
+
+
+# Models.
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active customers clustered by recency, frequency and spend."""
+    return models.customer_segments(_tables(spark, tables_dir))
+
+
+def refund_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of a refund for every paid order, from a model trained on most of them."""
+    return models.refund_propensity_model(_tables(spark, tables_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next seven days of net revenue per city and channel."""
+    return models.daily_revenue_forecast(_tables(spark, tables_dir))
