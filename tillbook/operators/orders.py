@@ -32,22 +32,36 @@ def first_records(
     return keep_first(records, ["order_id"], RECORD_ORDER, payload, extra)
 
 
-WINNER_ORDER = RECORD_ORDER + ("pos",)
-WINNER_COLUMNS = ["order_id", "customer_id", "channel", "created_at", "source_file", "record_pos", "pos", "qty", "unit_price"]
+WINNER_ORDER = ("no_line",) + RECORD_ORDER + ("pos",)
+WINNER_COLUMNS = [
+    "order_id",
+    "customer_id",
+    "channel",
+    "created_at",
+    "source_file",
+    "record_pos",
+    "no_line",
+    "pos",
+    "qty",
+    "unit_price",
+]
 
 
 def line_candidates(orders: DataFrame) -> DataFrame:
-    """Per paid record, its first valid line, with the full ordering key; records without
-    a valid line give no row. Columns ``WINNER_COLUMNS``."""
+    """Per paid record, its first valid line with the full ordering key (``WINNER_COLUMNS``).
+    A record without a valid line is kept with ``no_line`` set, which sorts it after
+    every record that has one; filtering it out here instead would make Spark evaluate
+    the array expression twice (once in the pushed-down filter)."""
+    line = F.get(valid_items(F.col("items")), 0)
     per_record = filter_paid(orders).select(
+        "order_id", "customer_id", "channel", *RECORD_ORDER, line.alias("line")
+    )
+    return per_record.select(
         "order_id",
         "customer_id",
         "channel",
         *RECORD_ORDER,
-        F.get(valid_items(F.col("items")), 0).alias("line"),
-    ).filter(F.col("line").isNotNull())
-    return per_record.select(
-        *[c for c in WINNER_COLUMNS if c not in ("pos", "qty", "unit_price")],
+        F.col("line").isNull().alias("no_line"),
         F.col("line.pos").alias("pos"),
         F.col("line.qty").alias("qty"),
         F.col("line.unit_price").alias("unit_price"),
@@ -56,17 +70,22 @@ def line_candidates(orders: DataFrame) -> DataFrame:
 
 def line_winners(candidates: DataFrame) -> DataFrame:
     """The winning line per order id among candidate lines (or among earlier winners and
-    new candidates: the rule is associative, so winners can be merged batch by batch)."""
-    return keep_first(
+    new candidates: the rule is associative, so winners can be merged batch by batch).
+    Orders none of whose records has a valid line are dropped."""
+    first = keep_first(
         candidates, ["order_id"], WINNER_ORDER, [c for c in WINNER_COLUMNS if c != "order_id"]
     )
+    return first.filter(~F.col("no_line"))
 
 
 def winner_key(prefix: str = "") -> Column:
     """The ordering key of a winner row as a comparable struct (nulls last)."""
     created = F.col(prefix + "created_at")
     return F.struct(
-        created.isNull(), created, *[F.col(prefix + c) for c in ("source_file", "record_pos", "pos")]
+        F.col(prefix + "no_line"),
+        created.isNull(),
+        created,
+        *[F.col(prefix + c) for c in ("source_file", "record_pos", "pos")],
     )
 
 

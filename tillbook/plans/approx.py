@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_date
 from tillbook.operators.customers import active_customers
+from tillbook.operators.joins import hot_keys, join_customers
 from tillbook.operators.orders import deduplicated_orders
 from tillbook.operators.ordering import top_rows
 from tillbook.plans.analytics import counted_lines
@@ -60,7 +61,8 @@ def approx_order_value_quantiles(tables: SalesTables) -> DataFrame:
         F.col("gross_revenue_eur").isNotNull()
     )
     cities = active_customers(tables.customers).select("customer_id", "city").distinct()
-    per_city = orders.join(cities, "customer_id").select("city", "order_id", "gross_revenue_eur")
+    hot = hot_keys(tables.orders.select("customer_id"), "customer_id")
+    per_city = join_customers(orders, cities, hot).select("city", "order_id", "gross_revenue_eur")
     q = F.percentile_approx("gross_revenue_eur", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return per_city.groupBy("city").agg(F.count(F.lit(1)).alias("orders"), q.alias("q")).select(
         "city",

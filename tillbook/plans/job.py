@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_date
 from tillbook.operators.customers import active_customers, listing_counts
-from tillbook.operators.joins import join_customers, join_refunds
+from tillbook.operators.joins import hot_keys, join_customers, join_refunds
 from tillbook.operators.lines import filter_paid, null_price, rejected_price, valid_price
 from tillbook.operators.orders import deduplicated_orders
 from tillbook.operators.ordering import sort_rows
@@ -126,7 +126,8 @@ def run_sales_job(tables: SalesTables, outputs: JobOutputs, grain: str = "line")
         )
     )
     active = active_customers(tables.customers)
-    clean = join_customers(deduped, active).select(*ORDERS_CLEAN_COLUMNS)
+    hot = hot_keys(orders.select("customer_id"), "customer_id")
+    clean = join_customers(deduped, active, hot).select(*ORDERS_CLEAN_COLUMNS)
     write_table(clean, outputs.orders_clean)
 
     summary = sort_rows(

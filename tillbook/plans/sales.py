@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_date
 from tillbook.operators.customers import active_customers, listing_counts
-from tillbook.operators.joins import join_customers, join_refunds
+from tillbook.operators.joins import hot_keys, join_customers, join_refunds
 from tillbook.operators.lines import (
     add_line_gross,
     filter_paid,
@@ -51,7 +51,8 @@ def orders_clean(tables: SalesTables, grain: str = "line") -> DataFrame:
     """One row per paid order of an active customer and per matching listing, with the
     customer's city and the order date (null when ``created_at`` cannot be read)."""
     orders = deduplicated_orders(tables.orders, grain)
-    joined = join_customers(orders, active_customers(tables.customers))
+    hot = hot_keys(tables.orders.select("customer_id"), "customer_id")
+    joined = join_customers(orders, active_customers(tables.customers), hot)
     return joined.withColumn("order_date", order_date(F.col("created_at"))).select(
         *ORDERS_CLEAN_COLUMNS
     )
