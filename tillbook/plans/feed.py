@@ -25,8 +25,6 @@ from tillbook.sources.tables import SalesTables
 
 TEXT_FIELDS = ("order_id", "customer_id", "channel", "created_at", "payment_status")
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# JSON string literals, so structure can be checked outside them.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
 
 
 def _type_of(v: Column, path: str) -> Column:
@@ -61,30 +59,32 @@ def _item_ok(e: Column) -> Column:
     return (t == "VOID") | (t.startswith("OBJECT<") & fields_ok)
 
 
-def _one_value(line: Column) -> Column:
-    """True when the first JSON value spans the whole (stripped) line: outside string
-    literals, bracket depth first returns to zero at the last character."""
-    skeleton = F.regexp_replace(
-        F.regexp_replace(strip_ws(line), _STRING_LITERAL, '""'), r"\s+", ""
-    )
-    chars = F.split(skeleton, "")
-    start = F.struct(F.lit(0).alias("depth"), F.lit(-1).alias("closed_at"), F.lit(0).alias("i"))
+# Appended after a line when testing that it holds exactly one JSON value.
+_SENTINEL = "end-of-line:5e1f09"
+
 
-    def step(acc, c):
-        depth = (
-            acc["depth"]
-            + F.when(c.isin("{", "["), 1).otherwise(0)
-            - F.when(c.isin("}", "]"), 1).otherwise(0)
-        )
-        closed = F.when((acc["closed_at"] < 0) & (depth == 0), acc["i"]).otherwise(acc["closed_at"])
-        return F.struct(depth.alias("depth"), closed.alias("closed_at"), (acc["i"] + 1).alias("i"))
+def _single_value(line: Column) -> Column:
+    """The line parsed as JSON when it holds exactly one value, else null.
 
-    return F.aggregate(chars, start, step)["closed_at"] == F.length(skeleton) - 1
+    The parser stops after the first complete value, ignoring anything after it, so
+    the line is parsed inside ``[<line>, <sentinel>]``: text after the value either
+    breaks that array or changes its length or last element."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"' + _SENTINEL + '"]')))
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def classify_lines(feed: DataFrame) -> DataFrame:
-    """Feed lines with ``reason`` (null when accepted) and the parsed value ``v``."""
-    v = F.try_parse_json(F.col("line"))
+    """Feed lines with ``reason`` (null when accepted) and the parsed value ``v``.
+
+    The line is parsed once, in its own projection, and the checks run inside a
+    one-row generator over it. A filter on ``reason`` then stays above the generator;
+    pushed into the scan instead, it would repeat the parse once per reference to
+    ``v`` in the checks."""
+    parsed = feed.select("file_name", "line_no", "line", _single_value(F.col("line")).alias("v"))
+    v = F.col("v")
     top = F.schema_of_variant(v)
     items_t = _type_of(v, "$.items")
     items = F.try_variant_get(v, "$.items", "array<variant>")
@@ -100,10 +100,10 @@ def classify_lines(feed: DataFrame) -> DataFrame:
         F.when(strip_ws(F.coalesce(F.col("line"), F.lit(""))) == "", "blank line")
         .when(v.isNull(), "malformed JSON")
         .when(~top.startswith("OBJECT<"), "not an object")
-        .when(~_one_value(F.col("line")), "malformed JSON")
         .when(~types_ok, "wrong type")
     )
-    return feed.select("file_name", "line_no", "line", v.alias("v"), reason.alias("reason"))
+    checked = F.inline(F.array(F.struct(v.alias("v"), reason.alias("reason"))))
+    return parsed.select("file_name", "line_no", "line", checked)
 
 
 def _records(classified: DataFrame) -> DataFrame:

@@ -18,7 +18,18 @@ INPUT_TABLES = ("order_records", "order_feed", "customer_records", "refund_recor
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table, ``<tables_dir>/<name>.parquet``; the scan prunes columns and pushes filters."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """A scan with fewer splits than the cluster has cores (one large unsplittable file,
+    a single row group) is spread round-robin so the per-record work that follows uses
+    every core. Scans of many files already have more splits than cores and are left
+    as they are, keeping filter and column pushdown into the scan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass
