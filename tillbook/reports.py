@@ -73,34 +73,42 @@ def daily_city_sales_order_grain(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def first_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order register: first record per order id, its item count and how many rows carry the id."""
     return records.first_order_records(_tables(spark, tables_dir))
 
 
 def order_dates_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order date of every record under the two accepted time forms, failures marked."""
     return records.order_dates_parsed(_tables(spark, tables_dir))
 
 
 def order_dates_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order date of every record from any ISO-like date prefix."""
     return records.order_dates_lenient(_tables(spark, tables_dir))
 
 
 def order_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per item line of every distinct record, every status, with its position."""
     return records.order_item_lines(_tables(spark, tables_dir))
 
 
 def empty_item_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid records whose item list is null or empty."""
     return records.empty_item_orders(_tables(spark, tables_dir))
 
 
 def customers_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer list with the activity flag as a boolean."""
     return records.customers_normalized(_tables(spark, tables_dir))
 
 
 def refunds_coerced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rows with the amount read as a number, null when unreadable."""
     return records.refunds_coerced(_tables(spark, tables_dir))
 
 
 def refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rows and refunded amount per order id."""
     return records.refund_totals_per_order(_tables(spark, tables_dir))
 
 
@@ -108,30 +116,37 @@ def refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty daily groups with the highest net revenue."""
     return summaries.top_summary_rows(_tables(spark, tables_dir))
 
 
 def net_negative_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily groups whose refunds exceed their gross sales."""
     return summaries.net_negative_groups(_tables(spark, tables_dir))
 
 
 def summary_grain_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups where the line-grain and order-grain summaries disagree."""
     return summaries.summary_grain_diff(_tables(spark, tables_dir))
 
 
 def city_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's cities ranked by net revenue over both channels."""
     return summaries.city_daily_rank(_tables(spark, tables_dir))
 
 
 def running_net_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-date cumulative net revenue per city."""
     return summaries.running_net_by_city(_tables(spark, tables_dir))
 
 
 def seven_day_net_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day moving average of net revenue per city and channel."""
     return summaries.seven_day_net_average(_tables(spark, tables_dir))
 
 
 def city_channel_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per city and channel with exact monthly distinct counts."""
     return summaries.city_channel_month_totals(_tables(spark, tables_dir))
 
 
@@ -139,42 +154,52 @@ def city_channel_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of each input table."""
     return quality.table_shape(_tables(spark, tables_dir))
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null and blank counts for every column of every input table."""
     return quality.column_null_profile(_tables(spark, tables_dir))
 
 
 def duplicate_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids sent more than once, with their files and differing versions."""
     return quality.duplicate_order_records(_tables(spark, tables_dir))
 
 
 def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids listed more than once, and whether their listings disagree."""
     return quality.duplicate_customers(_tables(spark, tables_dir))
 
 
 def orphan_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rows that match no order record."""
     return quality.orphan_refunds(_tables(spark, tables_dir))
 
 
 def unknown_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids used by orders but missing from the customer list."""
     return quality.unknown_customer_orders(_tables(spark, tables_dir))
 
 
 def line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily file, paid item lines split into valid, rejected and null-priced."""
     return quality.line_reconciliation(_tables(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that arrived in a later day's file than their order date."""
     return quality.late_arrivals(_tables(spark, tables_dir))
 
 
 def invalid_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order time texts that cannot be read as a date, with counts."""
     return quality.invalid_created_at(_tables(spark, tables_dir))
 
 
 def status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per raw payment status and whether the paid filter keeps it."""
     return quality.status_profile(_tables(spark, tables_dir))
 
 
@@ -182,50 +207,62 @@ def status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sku_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, revenue and orders per product and order date."""
     return analytics.sku_daily_sales(_tables(spark, tables_dir))
 
 
 def top_skus_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty products with the highest revenue."""
     return analytics.top_skus_by_revenue(_tables(spark, tables_dir))
 
 
 def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active customer: orders, items, revenue, first and last order date."""
     return analytics.customer_revenue(_tables(spark, tables_dir))
 
 
 def refund_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each city's orders with a refund, and the refunded amount."""
     return analytics.refund_rate_by_city(_tables(spark, tables_dir))
 
 
 def basket_stats_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and largest basket per channel."""
     return analytics.basket_stats_by_channel(_tables(spark, tables_dir))
 
 
 def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order date, first-time and returning buying customers."""
     return analytics.new_vs_returning_customers(_tables(spark, tables_dir))
 
 
 def refund_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of days between order date and refund booking."""
     return analytics.refund_lag(_tables(spark, tables_dir))
 
 
 def hourly_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated paid orders per channel and hour of day."""
     return analytics.hourly_order_profile(_tables(spark, tables_dir))
 
 
 def top_customers_by_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the most paid orders and their share."""
     return analytics.top_customers_by_orders(_tables(spark, tables_dir))
 
 
 def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per date, city and channel."""
     return approx.approx_daily_unique_customers(_tables(spark, tables_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per city."""
     return approx.approx_order_value_quantiles(_tables(spark, tables_dir))
 
 
 def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling products by units."""
     return approx.approx_top_skus(_tables(spark, tables_dir))
 
 

@@ -33,6 +33,7 @@ from tillbook.operators.refunds import refund_totals
 from tillbook.operators.summary import city_channel_totals, finish_money
 from tillbook.plans.feed import classify_lines, ingest_feed
 from tillbook.schemas import REJECT_COLUMNS, SUMMARY_COLUMNS
+from tillbook.session import cut_lineage
 from tillbook.sinks.versioned import VersionedTable
 
 
@@ -125,8 +126,10 @@ def start_daily_city_sales(
     summary rows of just the dates those orders left or entered; other dates are
     carried over from the previous version."""
     spark = records.sparkSession
-    listings = listing_counts(active_customers(customers))
-    refund_sums = refund_totals(refunds)
+    # The static sides are reduced once, before the stream starts, and kept in the
+    # shared checkpoint folder instead of being recomputed by every micro-batch.
+    listings = cut_lineage(listing_counts(active_customers(customers)))
+    refund_sums = cut_lineage(refund_totals(refunds))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         winners_store = VersionedTable(spark, f"{out}/winners")
