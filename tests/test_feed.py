@@ -63,3 +63,20 @@ def test_values(parsed):
     assert nulls.items[0] is None and nulls.items[1].qty == 1
     escaped = next(r for r in accepted if r.record_pos == 4)
     assert escaped.order_id == "Oé"
+
+
+def test_feed_files_read_line_by_line(spark, scratch):
+    from tillbook.sources.files import read_feed_files
+
+    # made-up feed files: a blank line and a truncated line among valid ones
+    import os
+
+    os.makedirs(f"{scratch}/feed/shard0")
+    with open(f"{scratch}/feed/shard0/orders_2025-03-02.jsonl", "w", encoding="utf-8") as f:
+        f.write(GOOD + "\n\n" + '{"order_id": "O2"' + "\n" + '{"order_id": "O3"}' + "\n")
+    lines = read_feed_files(spark, f"{scratch}/feed")
+    got = [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()]
+    assert got == [(1, GOOD), (2, ""), (3, '{"order_id": "O2"'), (4, '{"order_id": "O3"}')]
+    accepted, quarantined = ingest_feed(lines)
+    assert sorted(r.record_pos for r in accepted.collect()) == [0, 3]
+    assert sorted(r.reason for r in quarantined.collect()) == ["blank line", "malformed JSON"]

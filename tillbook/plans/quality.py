@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import file_date, order_date
 from tillbook.functions.flags import normalize_bool
 from tillbook.functions.text import strip_ws
+from tillbook.operators.compare import table_shape as table_shape_of
+from tillbook.operators.compare import union_batches
 from tillbook.operators.lines import PAID, null_price, rejected_price, valid_price
 from tillbook.plans.records import RECORD_KEY, distinct_records
 from tillbook.sources.tables import INPUT_TABLES, SalesTables
@@ -144,18 +146,7 @@ def status_profile(tables: SalesTables) -> DataFrame:
 
 def table_shape(tables: SalesTables) -> DataFrame:
     """Row and top-level column counts of each input table."""
-    parts = [
-        tables.by_name(name).agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.lit(len(tables.by_name(name).columns)).cast("int").alias("n_cols"),
-        )
-        for name in INPUT_TABLES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches([table_shape_of(tables.by_name(name), name) for name in INPUT_TABLES])
 
 
 def column_null_profile(tables: SalesTables) -> DataFrame:

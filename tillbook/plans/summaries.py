@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY
 from tillbook.operators.customers import active_customers, listing_counts
+from tillbook.operators.compare import diff_tables
 from tillbook.operators.ordering import top_rows
 from tillbook.operators.summary import city_channel_totals, finish_money
 from tillbook.plans.sales import daily_city_sales, orders_with_refunds
 from tillbook.schemas import SUMMARY_COLUMNS
 from tillbook.sources.tables import SalesTables
 
-COUNT_COLUMNS = ["orders_count", "unique_customers", "items_sold"]
-MONEY_COLUMNS = ["gross_revenue_eur", "refunds_eur", "net_revenue_eur"]
 CENTS = "decimal(38,2)"
 
 
@@ -39,36 +38,17 @@ def net_negative_groups(tables: SalesTables) -> DataFrame:
 def summary_grain_diff(tables: SalesTables) -> DataFrame:
     """Groups where the line-grain and order-grain summaries disagree: present on one
     side only, a count differing at all, or money differing by more than a cent."""
-    keys = ["date", "city", "channel"]
-    line = daily_city_sales(tables, "line").select(
-        *keys, *[F.col(c).alias("l_" + c) for c in SUMMARY_COLUMNS[3:]], F.lit(True).alias("in_line")
+    diff = diff_tables(
+        daily_city_sales(tables, "line"), daily_city_sales(tables, "order"), ["date", "city", "channel"]
     )
-    order = daily_city_sales(tables, "order").select(
-        *[F.col(k).alias("o_" + k) for k in keys],
-        *[F.col(c).alias("o_" + c) for c in SUMMARY_COLUMNS[3:]],
-        F.lit(True).alias("in_order"),
-    )
-    cond = [line[k].eqNullSafe(order["o_" + k]) for k in keys]
-    joined = line.join(order, cond, "full_outer")
-    both = F.col("in_line").isNotNull() & F.col("in_order").isNotNull()
-
-    def differs(c: str):
-        a, b = F.col("l_" + c), F.col("o_" + c)
-        if c in COUNT_COLUMNS:
-            return ~a.eqNullSafe(b)
-        gap = F.abs(a.cast(CENTS) - b.cast(CENTS)) > F.lit(0.01).cast(CENTS)
-        return F.when(a.isNull() & b.isNull(), False).when(a.isNull() | b.isNull(), True).otherwise(gap)
-
-    names = F.array_compact(
-        F.array(*[F.when(both & differs(c), F.lit(c)) for c in SUMMARY_COLUMNS[3:]])
-    )
-    out = joined.select(
-        *[F.coalesce(F.col(k), F.col("o_" + k)).alias(k) for k in keys],
-        F.coalesce(F.col("in_line"), F.lit(False)).alias("in_line"),
-        F.coalesce(F.col("in_order"), F.lit(False)).alias("in_order"),
-        names.alias("differing"),
+    return diff.select(
+        "date",
+        "city",
+        "channel",
+        F.col("in_left").alias("in_line"),
+        F.col("in_right").alias("in_order"),
+        "differing",
     )
-    return out.filter(~(F.col("in_line") & F.col("in_order")) | (F.size("differing") > 0))
 
 
 def city_daily_net(tables: SalesTables) -> DataFrame:

@@ -28,9 +28,21 @@ CSV_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, name: str | None = None) -> None:
+def write_table(
+    df: DataFrame,
+    path: str,
+    name: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict | None = None,
+) -> None:
     """Replace a Parquet table at ``path``; also register it as ``name`` in the
-    session catalog when given."""
+    session catalog when given. With ``jdbc_url``, replace table ``name`` in that
+    database instead, written in parallel by the executors."""
+    if jdbc_url is not None:
+        if not name:
+            raise ValueError("a JDBC write needs a table name")
+        df.write.mode("overwrite").jdbc(jdbc_url, name, properties=jdbc_properties or {})
+        return
     writer = df.write.mode("overwrite").format("parquet")
     if name:
         writer.option("path", path).saveAsTable(name)
