@@ -8,6 +8,7 @@ runs never collide and lineage can be cut by writing there.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error if none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``, or the
+    SparkContext's checkpoint folder). On a cluster an unset folder is an error. In local
+    mode, where one machine is the whole cluster, a folder of this process's own is
+    created and set as the checkpoint folder."""
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a shared folder (HDFS, S3, NFS) "
-            "visible to every executor"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; name a shared folder (HDFS, S3, NFS) "
+                "visible to every executor"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
