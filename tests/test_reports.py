@@ -28,6 +28,7 @@ CASES = {
     "duplicate_order_records": quality_sql.DUPLICATE_ORDER_RECORDS_SQL,
     "duplicate_customers": quality_sql.DUPLICATE_CUSTOMERS_SQL,
     "orphan_refunds": quality_sql.ORPHAN_REFUNDS_SQL,
+    "refund_amount_issues": quality_sql.REFUND_AMOUNT_ISSUES_SQL,
     "unknown_customer_orders": quality_sql.UNKNOWN_CUSTOMER_ORDERS_SQL,
     "line_reconciliation": quality_sql.LINE_RECONCILIATION_SQL,
     "late_arrivals": quality_sql.LATE_ARRIVALS_SQL,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import file_date, order_date
 from tillbook.functions.flags import normalize_bool
+from tillbook.functions.numbers import parse_amount
 from tillbook.functions.text import strip_ws
 from tillbook.operators.compare import table_shape as table_shape_of
 from tillbook.operators.compare import union_batches
@@ -59,6 +60,21 @@ def duplicate_customers(tables: SalesTables) -> DataFrame:
     )
 
 
+def refund_amount_issues(tables: SalesTables) -> DataFrame:
+    """Refund rows whose amount the summary cannot take at face value: unreadable text
+    (counted as 0), zero, or positive (which raises net revenue instead of lowering it).
+    Columns ``order_id, amount, created_at, issue``, repeats kept."""
+    amount = parse_amount(F.col("amount"))
+    issue = (
+        F.when(amount.isNull(), "unreadable")
+        .when(amount == 0, "zero")
+        .when(amount > 0, "positive")
+    )
+    return tables.refunds.select("order_id", "amount", "created_at", issue.alias("issue")).filter(
+        F.col("issue").isNotNull()
+    )
+
+
 def orphan_refunds(tables: SalesTables) -> DataFrame:
     """Refund rows whose order id is null or matches no order record of any status."""
     known = tables.orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()

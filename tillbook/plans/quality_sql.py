@@ -1,7 +1,7 @@
 """Data-quality reports stated in plain SQL (DuckDB dialect)."""
 
 from tillbook.plans.records_sql import DISTINCT_RECORDS_CTE
-from tillbook.plans.sales_sql import is_active, order_date
+from tillbook.plans.sales_sql import amount, is_active, order_date
 
 PRICE = "CASE WHEN isnan(x.unit_price) THEN NULL ELSE x.unit_price END"
 
@@ -146,3 +146,14 @@ def _profile() -> str:
 
 
 COLUMN_NULL_PROFILE_SQL = _profile()
+
+REFUND_AMOUNT_ISSUES_SQL = (
+    """
+SELECT order_id, amount, created_at,
+       CASE WHEN a IS NULL THEN 'unreadable' WHEN a = 0 THEN 'zero' ELSE 'positive' END AS issue
+FROM (SELECT *, """
+    + amount("amount")
+    + """ AS a FROM refund_records)
+WHERE a IS NULL OR a >= 0
+"""
+)

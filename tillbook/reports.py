@@ -173,6 +173,11 @@ def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_customers(_tables(spark, tables_dir))
 
 
+def refund_amount_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rows with unreadable, zero or positive amounts."""
+    return quality.refund_amount_issues(_tables(spark, tables_dir))
+
+
 def orphan_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund rows that match no order record."""
     return quality.orphan_refunds(_tables(spark, tables_dir))
