@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import order_date
 from tillbook.operators.customers import active_customers, listing_counts
 from tillbook.operators.joins import hot_keys, join_customers, join_refunds
-from tillbook.operators.lines import filter_paid, null_price, rejected_price, valid_price
+from tillbook.operators.lines import null_price, rejected_price, valid_price
 from tillbook.operators.orders import deduplicated_orders
 from tillbook.operators.ordering import sort_rows
 from tillbook.operators.refunds import refund_totals

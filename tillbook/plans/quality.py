@@ -17,7 +17,7 @@ from tillbook.functions.text import strip_ws
 from tillbook.operators.compare import table_shape as table_shape_of
 from tillbook.operators.compare import union_batches
 from tillbook.operators.lines import PAID, null_price, rejected_price, valid_price
-from tillbook.plans.records import RECORD_KEY, distinct_records
+from tillbook.plans.records import distinct_records
 from tillbook.sources.tables import INPUT_TABLES, SalesTables
 
 
@@ -196,17 +196,3 @@ def column_null_profile(tables: SalesTables) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-__all__ = [
-    "RECORD_KEY",
-    "column_null_profile",
-    "duplicate_customers",
-    "duplicate_order_records",
-    "invalid_created_at",
-    "late_arrivals",
-    "line_reconciliation",
-    "orphan_refunds",
-    "status_profile",
-    "table_shape",
-    "unknown_customer_orders",
-]

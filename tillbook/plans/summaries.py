@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import MONEY
 from tillbook.operators.customers import active_customers, listing_counts
 from tillbook.operators.compare import diff_tables
 from tillbook.operators.ordering import top_rows
