@@ -73,14 +73,26 @@ def start_refund_totals(refunds: DataFrame, out: str, checkpoint: str, until_don
 DEDUP_COLUMNS = ["order_id", "customer_id", "channel", "created_at", "payment_status", "source_file", "record_pos"]
 
 
+_ARRIVAL = ["file_day", "source_file", "record_pos"]
+
+
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an order id's first record the first time the id is seen; drop it after."""
+    """Emit an order id's first record the first time the id is seen; drop it after.
+
+    The id's rows of a micro-batch come in Arrow batches; only the earliest row so far
+    is kept while iterating, so memory stays at one batch however many copies an id has."""
     if state.exists:
+        for _ in batches:
+            pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["file_day", "source_file", "record_pos"], kind="stable")
-    state.update((True,))
-    yield rows.head(1)[DEDUP_COLUMNS]
+    best = None
+    for chunk in batches:
+        first = chunk.sort_values(_ARRIVAL, kind="stable").head(1)
+        if best is None or tuple(first[_ARRIVAL].iloc[0]) < tuple(best[_ARRIVAL].iloc[0]):
+            best = first
+    if best is not None:
+        state.update((True,))
+        yield best[DEDUP_COLUMNS]
 
 
 def start_order_dedup(records: DataFrame, out: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
