@@ -80,3 +80,20 @@ def test_feed_files_read_line_by_line(spark, scratch):
     accepted, quarantined = ingest_feed(lines)
     assert sorted(r.record_pos for r in accepted.collect()) == [0, 3]
     assert sorted(r.reason for r in quarantined.collect()) == ["blank line", "malformed JSON"]
+
+
+def test_feed_files_written_as_tables(spark, scratch):
+    import os
+
+    from tillbook.plans.feed import run_feed_ingest
+
+    os.makedirs(f"{scratch}/feed")
+    with open(f"{scratch}/feed/orders_2025-03-03.jsonl", "w", encoding="utf-8") as f:
+        f.write("\n".join(line for line, _ in CASES) + "\n")
+    ok, bad = run_feed_ingest(spark, f"{scratch}/feed", f"{scratch}/out")
+    want_ok = sum(reason is None for _, reason in CASES)
+    assert (ok, bad) == (want_ok, len(CASES) - want_ok)
+    assert spark.read.parquet(f"{scratch}/out/order_records").count() == want_ok
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == len(CASES) - want_ok
+    ok2, bad2 = run_feed_ingest(spark, f"{scratch}/feed", f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/order_records").count() == want_ok
