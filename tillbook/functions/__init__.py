@@ -11,13 +11,11 @@ from tillbook.functions.dates import (
 from tillbook.functions.flags import normalize_bool
 from tillbook.functions.numbers import (
     MONEY,
-    exact_money,
     fill_zero,
     money_text,
     parse_amount,
     price_or_null,
     round_money,
-    to_double,
 )
 from tillbook.functions.text import csv_field, csv_line, strip_ws
 
@@ -26,7 +24,6 @@ __all__ = [
     "csv_field",
     "csv_line",
     "day_key",
-    "exact_money",
     "file_date",
     "fill_zero",
     "lenient_date",
@@ -39,5 +36,4 @@ __all__ = [
     "price_or_null",
     "round_money",
     "strip_ws",
-    "to_double",
 ]

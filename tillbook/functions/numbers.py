@@ -24,11 +24,6 @@ def price_or_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def exact_money(c: Column) -> Column:
-    """A double amount as an exact decimal (its shortest decimal form)."""
-    return c.cast(_PRICE).cast(MONEY)
-
-
 def exact_line_gross(qty: Column, price: Column) -> Column:
     """qty times price without binary rounding; null when either is null."""
     return (qty.cast(_QTY) * price.cast(_PRICE)).cast(MONEY)
@@ -57,10 +52,6 @@ def round_money(c: Column, scale: int = 2) -> Column:
     return F.bround(c, scale)
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def money_text(c: Column, scale: int = 2) -> Column:
     """Fixed decimals for export: ``136.80``, ``0.00``, ``-4.75``; no grouping, no exponent."""
     return F.bround(c.cast(MONEY), scale).cast(T.DecimalType(38, scale)).cast("string")

@@ -54,7 +54,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Settings the jobs are designed for; applied by ``recommended_conf`` callers.
+# Runtime settings the jobs are designed for: adaptive execution (runtime broadcast
+# decisions from measured sizes, skewed-partition splitting, partition coalescing),
+# UTC session time, and dynamic partition overwrite for per-day outputs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -62,3 +64,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set each of ``RECOMMENDED_CONF`` that the session leaves unset."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
