@@ -16,7 +16,7 @@ Unknown fields are ignored and missing ones are null; ``{}`` is an all-null reco
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import strip_ws
@@ -140,10 +140,12 @@ def order_feed_quarantine(tables: SalesTables) -> DataFrame:
 def run_feed_ingest(spark: SparkSession, feed_dir: str, out_dir: str, pattern: str = "*.jsonl") -> tuple[int, int]:
     """Parse every feed file under ``feed_dir`` and replace two tables under ``out_dir``:
     ``order_records`` (accepted lines, as order records) and ``quarantine`` (the other
-    lines with their reason). Returns (accepted, quarantined) line counts, gathered
-    while writing. A file Spark cannot read fails the run with its path."""
+    lines with their reason). Returns (accepted, quarantined) line counts, read from the
+    written tables. A file Spark cannot read fails the run with its path."""
     accepted, quarantined = ingest_feed(read_feed_files(spark, feed_dir, pattern))
-    seen_ok, seen_bad = Observation("accepted"), Observation("quarantined")
-    write_table(accepted.observe(seen_ok, F.count(F.lit(1)).alias("n")), f"{out_dir}/order_records")
-    write_table(quarantined.observe(seen_bad, F.count(F.lit(1)).alias("n")), f"{out_dir}/quarantine")
-    return int(seen_ok.get["n"]), int(seen_bad.get["n"])
+    write_table(accepted, f"{out_dir}/order_records")
+    write_table(quarantined, f"{out_dir}/quarantine")
+    return (
+        spark.read.parquet(f"{out_dir}/order_records").count(),
+        spark.read.parquet(f"{out_dir}/quarantine").count(),
+    )

@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_date
@@ -91,30 +91,37 @@ class JobResult:
     unparsed_order_dates: int
 
 
+def line_stage_counts(orders: DataFrame) -> dict[str, int]:
+    """Counts of the first stages in one aggregate pass over the records, counting lines
+    inside each record's array instead of exploding it."""
+    items = F.col("items")
+    paid = F.coalesce(F.col("payment_status") == F.lit("paid"), F.lit(False))
+
+    def lines(pred=None):
+        arr = items if pred is None else F.filter(items, pred)
+        return F.sum(F.when(paid, F.coalesce(F.size(arr), F.lit(0))).otherwise(0))
+
+    row = orders.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(paid).alias("paid"),
+        lines().alias("lines"),
+        lines(lambda x: valid_price(x["unit_price"])).alias("valid"),
+        lines(lambda x: F.coalesce(rejected_price(x["unit_price"]), F.lit(False))).alias("rejected"),
+        lines(lambda x: null_price(x["unit_price"])).alias("null_price"),
+    ).first()
+    return {k: int(row[k] or 0) for k in row.asDict()}
+
+
 def run_sales_job(tables: SalesTables, outputs: JobOutputs, grain: str = "line") -> JobResult:
     """Run the job end to end; see ``JobResult``.
 
-    Stage counts are gathered as ``Observation`` metrics of the writes that scan the
-    data anyway, so counting adds no pass over the inputs."""
+    Counts of written outputs are read back from the written tables (file metadata and
+    one column), so the pipeline itself runs once."""
     spark = tables.spark
     orders = tables.orders
+    counts = line_stage_counts(orders)
     price = F.col("item_unit_price")
-    seen_records = Observation("records")
-    seen_lines = Observation("lines")
-    records = orders.observe(
-        seen_records,
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.coalesce(F.col("payment_status") == F.lit("paid"), F.lit(False))).alias("paid"),
-    )
-    lines = paid_lines(records).observe(
-        seen_lines,
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(valid_price(price)).alias("valid"),
-        F.count_if(F.coalesce(rejected_price(price), F.lit(False))).alias("rejected"),
-        F.count_if(null_price(price)).alias("null_price"),
-    )
-    write_rejects(lines.filter(rejected_price(price)).select(*REJECT_COLUMNS), outputs.rejects)
-    counts = {**seen_records.get, **seen_lines.get}
+    write_rejects(paid_lines(orders).filter(rejected_price(price)).select(*REJECT_COLUMNS), outputs.rejects)
 
     deduped = cut_lineage(
         join_refunds(deduplicated_orders(orders, grain), refund_totals(tables.refunds)).withColumn(
@@ -123,17 +130,7 @@ def run_sales_job(tables: SalesTables, outputs: JobOutputs, grain: str = "line")
     )
     active = active_customers(tables.customers)
     hot = hot_keys(deduped.select("customer_id"), "customer_id")
-    seen_clean = Observation("orders_clean")
-    clean = (
-        join_customers(deduped, active, hot)
-        .select(*ORDERS_CLEAN_COLUMNS)
-        .observe(
-            seen_clean,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("order_date").isNull()).alias("unparsed"),
-        )
-    )
-    write_table(clean, outputs.orders_clean)
+    write_table(join_customers(deduped, active, hot).select(*ORDERS_CLEAN_COLUMNS), outputs.orders_clean)
 
     summary = sort_rows(
         finish_money(city_channel_totals(deduped, listing_counts(active), ["order_date"]))
@@ -154,8 +151,10 @@ def run_sales_job(tables: SalesTables, outputs: JobOutputs, grain: str = "line")
         .first()
     )
     kept, matched = int(after_match["kept"]), int(after_match["rows"] or 0)
-    clean_rows = int(seen_clean.get["rows"])
-    unparsed = int(seen_clean.get["unparsed"])
+    clean = spark.read.parquet(outputs.orders_clean).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("order_date").isNull()).alias("unparsed")
+    ).first()
+    clean_rows, unparsed = int(clean["rows"]), int(clean["unparsed"])
     summary_rows = written.count()
     stages = [
         ("paid_filter", counts["records"], counts["paid"]),

@@ -16,20 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 INPUT_TABLES = ("order_records", "order_feed", "customer_records", "refund_records")
 
 
+# Columns identifying one row of each input table, used to spread a scan evenly:
+# hashing a row's identity is deterministic and, unlike a business key, never
+# gathers a hot id's rows into one task.
+ROW_IDENTITY = {
+    "order_records": ("source_file", "record_pos"),
+    "order_feed": ("file_name", "line_no"),
+    "customer_records": ("customer_id", "city", "is_active"),
+    "refund_records": ("order_id", "amount", "created_at"),
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table, ``<tables_dir>/<name>.parquet``; the scan prunes columns and pushes filters."""
-    return spread_small_scan(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df, ROW_IDENTITY.get(name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, identity: tuple[str, ...] | None = None) -> DataFrame:
     """A scan with fewer splits than the cluster has cores (one large unsplittable file,
-    a single row group) is spread round-robin so the per-record work that follows uses
-    every core. Scans of many files already have more splits than cores and are left
-    as they are, keeping filter and column pushdown into the scan."""
+    a single row group) is spread over every core, hashed on the rows' ``identity``
+    columns when given (no sort needed, unlike a round-robin spread, and deterministic
+    when tasks are retried). Scans of many files already have more splits than cores
+    and are left as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if identity and all(c in df.columns for c in identity):
+        return df.repartition(cores, *identity)
+    return df.repartition(cores)
 
 
 @dataclass
