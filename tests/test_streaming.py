@@ -88,3 +88,13 @@ def test_day_range_replaces_only_its_dates(spark, scratch, batch):
     incremental.replace_summary_dates(part, table, files)
     days = sorted(os.listdir(files))
     assert "day=20250301" in days and "day=20250227" in days
+
+
+def test_day_range_prunes_day_partitions(spark, scratch, batch):
+    path = f"{scratch}/records"
+    incremental.write_records_by_day(batch.orders, path)
+    stored = spark.read.parquet(path)
+    subset = incremental.records_of_days(stored, "2025-03-02", "2025-03-02")
+    plan = subset._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_day" in plan
+    assert sorted(r.order_id or "" for r in subset.collect()) == ["A", "C"]

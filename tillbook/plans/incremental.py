@@ -60,6 +60,8 @@ def merge_orders_by_day(tables: SalesTables, target_dir: str) -> DataFrame:
         if done is not None and version <= done:
             continue
         todays = tables.orders.filter(day.isNull() if d is None else day == F.lit(d))
+        if "file_day" in tables.orders.columns:
+            todays = todays.filter(F.col("file_day").isNull() if d is None else F.col("file_day") == F.lit(d))
         candidates = line_candidates(todays)
         if done is not None:
             candidates = store.read(done).unionByName(candidates)
@@ -71,9 +73,26 @@ def merge_orders_by_day(tables: SalesTables, target_dir: str) -> DataFrame:
 
 
 def records_of_days(orders: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """Order records whose file name carries a day in [first_day, last_day]."""
-    day = file_date(F.col("source_file"))
-    return orders.filter(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    """Order records whose file name carries a day in [first_day, last_day]. When the
+    records are stored partitioned by ``file_day`` (see ``write_records_by_day``), the
+    same range on that column lets Spark skip the other days' files entirely."""
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    if "file_day" in orders.columns:
+        orders = orders.filter(F.col("file_day").between(lo, hi))
+    return orders.filter(file_date(F.col("source_file")).between(lo, hi))
+
+
+def write_records_by_day(orders: DataFrame, path: str) -> None:
+    """Store order records partitioned by the day in their file name (``file_day``), the
+    layout that makes day-range reruns and day-by-day merges read only their days.
+    Only the days present in ``orders`` are replaced."""
+    (
+        orders.withColumn("file_day", file_date(F.col("source_file")))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_day")
+        .parquet(path)
+    )
 
 
 def daily_sales_day_range(tables: SalesTables, first_day: str, last_day: str) -> DataFrame:
