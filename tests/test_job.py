@@ -113,3 +113,10 @@ def test_reject_lines_are_numbered_consecutively(spark, tiny_dir):
     lines = exports.rejects_export(SalesTables(spark, tiny_dir)).collect()
     assert sorted(r.line_no for r in lines) == list(range(1, len(lines) + 1))
     assert len(lines) == sales.rejected_items(SalesTables(spark, tiny_dir)).count() + 1
+
+
+def test_summary_format_options(spark):
+    t = tables(spark, [order("A", "C1", "2025-03-01", [(1, "S", 2.5)])], [("C1", "Lyon, Centre", "1")])
+    lines = exports.all_file_lines(sales.daily_city_sales(t), sep=",", scale=3).orderBy("line_no").collect()
+    assert lines[0].line.startswith("date,city,channel,")
+    assert lines[1].line == '2025-03-01,"Lyon, Centre",web,1,1,1,2.500,0.000,2.500'

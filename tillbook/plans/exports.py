@@ -25,14 +25,14 @@ REJECT_HEADER = REJECT_SEP.join(REJECT_COLUMNS)
 MONEY_COLUMNS = ("gross_revenue_eur", "refunds_eur", "net_revenue_eur")
 
 
-def summary_line(sep: str = SUMMARY_SEP) -> Column:
+def summary_line(sep: str = SUMMARY_SEP, scale: int = 2) -> Column:
     """One summary row as text: ISO date, quoted text when needed, plain integers,
-    money with exactly two decimals."""
+    money with exactly ``scale`` decimals."""
     fields = []
     for c in SUMMARY_COLUMNS:
         col = F.col(c)
         if c in MONEY_COLUMNS:
-            fields.append(F.coalesce(money_text(col), F.lit("")))
+            fields.append(F.coalesce(money_text(col, scale), F.lit("")))
         elif c == "date":
             fields.append(F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit("")))
         else:
@@ -49,15 +49,15 @@ def _sort_keys() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in ("date", "city", "channel")]
 
 
-def daily_file_lines(summary: DataFrame) -> DataFrame:
+def daily_file_lines(summary: DataFrame, sep: str = SUMMARY_SEP, scale: int = 2) -> DataFrame:
     """``date, file_name, line_no, line`` of the per-day files; null dates get no file.
     Each date's first row also emits the header, so the summary is read once. The
     summary is bounded by dates x cities x channels, so a window per date is small."""
     rows = summary.filter(F.col("date").isNotNull())
     w = Window.partitionBy("date").orderBy(F.col("city").asc_nulls_last(), F.col("channel").asc_nulls_last())
-    numbered = rows.select("date", F.row_number().over(w).alias("rn"), summary_line().alias("line"))
+    numbered = rows.select("date", F.row_number().over(w).alias("rn"), summary_line(sep, scale).alias("line"))
     row_line = F.struct((F.col("rn") + 1).alias("line_no"), F.col("line").alias("line"))
-    header = F.struct(F.lit(1).alias("line_no"), F.lit(SUMMARY_HEADER).alias("line"))
+    header = F.struct(F.lit(1).alias("line_no"), F.lit(sep.join(SUMMARY_COLUMNS)).alias("line"))
     lines = numbered.select(
         "date",
         F.explode(F.when(F.col("rn") == 1, F.array(header, row_line)).otherwise(F.array(row_line))).alias("l"),
@@ -68,11 +68,11 @@ def daily_file_lines(summary: DataFrame) -> DataFrame:
     )
 
 
-def all_file_lines(summary: DataFrame) -> DataFrame:
+def all_file_lines(summary: DataFrame, sep: str = SUMMARY_SEP, scale: int = 2) -> DataFrame:
     """``line_no, line`` of the consolidated file of all dates (bounded, see above)."""
     w = Window.orderBy(*_sort_keys())
-    body = summary.select((F.row_number().over(w) + 1).alias("line_no"), summary_line().alias("line"))
-    header = summary.sparkSession.createDataFrame([(1, SUMMARY_HEADER)], "line_no int, line string")
+    body = summary.select((F.row_number().over(w) + 1).alias("line_no"), summary_line(sep, scale).alias("line"))
+    header = summary.sparkSession.createDataFrame([(1, sep.join(SUMMARY_COLUMNS))], "line_no int, line string")
     return header.unionByName(body.select(F.col("line_no").cast("int"), "line"))
 
 

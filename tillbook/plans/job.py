@@ -37,10 +37,12 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class JobOutputs:
-    """Where the job writes. Every output is replaced on each run (daily files: only
-    the days the run produces)."""
+    """Where the job writes, and the summary CSV format (separator, decimals of money).
+    Every output is replaced on each run (daily files: only the days the run produces)."""
 
     root: str
+    summary_sep: str = ";"
+    money_scale: int = 2
 
     @property
     def rejects(self) -> str:
@@ -140,8 +142,9 @@ def run_sales_job(tables: SalesTables, outputs: JobOutputs, grain: str = "line")
     )
     write_table(summary, outputs.daily_city_sales)
     written = spark.read.parquet(outputs.daily_city_sales)
-    write_daily_lines(daily_file_lines(written), outputs.daily_files)
-    write_single_text(all_file_lines(written), outputs.all_file)
+    fmt = (outputs.summary_sep, outputs.money_scale)
+    write_daily_lines(daily_file_lines(written, *fmt), outputs.daily_files)
+    write_single_text(all_file_lines(written, *fmt), outputs.all_file)
 
     listed = tables.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     after_match = (
