@@ -31,16 +31,20 @@ def read_csv_text(
     columns: list[str],
     sep: str = ",",
     encoding: str = "UTF-8",
+    multiline: bool = False,
 ) -> DataFrame:
     """A delimited file with a header, every column as text, selected by header name
-    (CSV schemas would bind by position). Fails naming the path when it is missing."""
+    (CSV schemas would bind by position). Fails naming the path when it is missing.
+
+    Files are split across tasks; ``multiline`` allows quoted values that contain line
+    breaks, at the price of reading each file in one task."""
     try:
         raw = (
             spark.read.option("header", True)
             .option("sep", sep)
             .option("encoding", encoding)
             .option("inferSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", multiline)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
