@@ -98,3 +98,37 @@ def test_day_range_prunes_day_partitions(spark, scratch, batch):
     plan = subset._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_day" in plan
     assert sorted(r.order_id or "" for r in subset.collect()) == ["A", "C"]
+
+
+def test_refund_stream_restart_does_not_double_count(spark, scratch, batch):
+    src = f"{scratch}/src"
+    spark.createDataFrame(REFUNDS[:2], REFUND_RECORD).coalesce(1).write.parquet(f"{src}/00000")
+    args = (f"{scratch}/out", f"{scratch}/ckpt")
+    queries.start_refund_totals(refund_stream(spark, f"{src}/*"), *args)
+    spark.createDataFrame(REFUNDS[2:], REFUND_RECORD).coalesce(1).write.parquet(f"{src}/00001")
+    queries.start_refund_totals(refund_stream(spark, f"{src}/*"), *args)
+    queries.start_refund_totals(refund_stream(spark, f"{src}/*"), *args)
+    assert _sorted(spark.read.parquet(f"{scratch}/out")) == _sorted(records.refund_totals_per_order(batch))
+
+
+def test_feed_stream_restart_is_exactly_once(spark, scratch):
+    from tillbook.plans.feed import ingest_feed
+    from tillbook.schemas import FEED_LINE
+    from tillbook.streaming.sources import feed_stream
+
+    # made-up feed lines over two files
+    lines = [
+        ("f/orders_2025-03-01.jsonl", 1, '{"order_id": "O1", "items": [{"qty": 1, "sku": "S", "unit_price": 2}]}'),
+        ("f/orders_2025-03-01.jsonl", 2, "not json"),
+        ("f/orders_2025-03-02.jsonl", 1, '{"order_id": "O2"}'),
+        ("f/orders_2025-03-02.jsonl", 2, ""),
+    ]
+    src = f"{scratch}/src"
+    spark.createDataFrame(lines[:2], FEED_LINE).coalesce(1).write.parquet(f"{src}/00000")
+    args = (f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/ckpt")
+    queries.start_feed_ingest(feed_stream(spark, f"{src}/*"), *args)
+    spark.createDataFrame(lines[2:], FEED_LINE).coalesce(1).write.parquet(f"{src}/00001")
+    queries.start_feed_ingest(feed_stream(spark, f"{src}/*"), *args)
+    accepted, quarantined = ingest_feed(spark.createDataFrame(lines, FEED_LINE))
+    assert _sorted(spark.read.parquet(f"{scratch}/ok").drop("batch")) == _sorted(accepted)
+    assert _sorted(spark.read.parquet(f"{scratch}/bad").drop("batch")) == _sorted(quarantined)
