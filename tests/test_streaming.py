@@ -132,3 +132,20 @@ def test_feed_stream_restart_is_exactly_once(spark, scratch):
     accepted, quarantined = ingest_feed(spark.createDataFrame(lines, FEED_LINE))
     assert _sorted(spark.read.parquet(f"{scratch}/ok").drop("batch")) == _sorted(accepted)
     assert _sorted(spark.read.parquet(f"{scratch}/bad").drop("batch")) == _sorted(quarantined)
+
+
+def test_rejects_and_dedup_streams_across_restart(spark, scratch, batch):
+    src = f"{scratch}/src"
+    _stage(spark, ORDERS, ORDER_RECORD, src, [1])
+    rej = (f"{scratch}/rej", f"{scratch}/c1")
+    dd = (f"{scratch}/dd", f"{scratch}/c2")
+    queries.start_rejected_items(order_record_stream(spark, f"{src}/*"), *rej)
+    queries.start_order_dedup(order_record_stream(spark, f"{src}/*"), *dd)
+    _stage(spark, ORDERS, ORDER_RECORD, f"{scratch}/late", [2, 3])
+    for name in sorted(os.listdir(f"{scratch}/late")):
+        os.rename(f"{scratch}/late/{name}", f"{src}/{int(name) + 1:05d}")
+    queries.start_rejected_items(order_record_stream(spark, f"{src}/*"), *rej)
+    queries.start_order_dedup(order_record_stream(spark, f"{src}/*"), *dd)
+    assert _sorted(spark.read.parquet(rej[0])) == _sorted(sales.rejected_items(batch))
+    ids = [r.order_id for r in spark.read.parquet(dd[0]).collect()]
+    assert sorted(ids) == ["A", "B", "C", "D"]
