@@ -27,3 +27,30 @@ def test_diff_tables(spark):
     assert got == {"b": (True, True, ["n", "m"]), "d": (True, False, []), "e": (False, True, [])}
     with pytest.raises(ValueError):
         diff_tables(left, right.selectExpr("k", "n", "cast(m as float) m"), ["k"])
+
+
+def test_salted_join_equals_plain_join_under_skew(spark):
+    from pyspark.sql import functions as F
+
+    from tillbook.operators.joins import SALT_BUCKETS, hot_keys, salted_join
+
+    # made-up orders: customer H holds half of them, C3 is listed twice, C9 is unknown
+    orders = spark.range(4000).select(
+        F.format_string("O%05d", F.col("id")).alias("order_id"),
+        F.when(F.col("id") % 2 == 0, "H").otherwise(F.format_string("C%d", F.col("id") % 10)).alias("customer_id"),
+    )
+    listings = spark.createDataFrame(
+        [("H", "Lyon"), ("C1", "Nice"), ("C3", "Pau"), ("C3", "Pau"), ("C5", None)], "customer_id string, city string"
+    )
+    hot = hot_keys(orders, "customer_id", share=0.1)
+    assert [r.customer_id for r in hot.collect()] == ["H"]
+    salted = salted_join(orders, listings, "customer_id", hot, ["order_id"])
+    plain = orders.join(listings, "customer_id")
+    assert sorted(map(tuple, salted.select(plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+    buckets = (
+        orders.filter(F.col("customer_id") == "H")
+        .select(F.pmod(F.xxhash64("order_id"), F.lit(SALT_BUCKETS)).alias("b"))
+        .distinct()
+        .count()
+    )
+    assert buckets > SALT_BUCKETS // 2
