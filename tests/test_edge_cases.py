@@ -177,3 +177,12 @@ def test_summary_laws(spark, odd_dir):
         else:
             assert math.isclose(r.net_revenue_eur, r.gross_revenue_eur + r.refunds_eur, abs_tol=1e-6)
         assert r.refunds_eur is not None
+
+
+def test_flags_of_other_types(spark):
+    df = spark.createDataFrame([(True, 2.0), (False, 0.0), (None, float("nan")), (True, None)], "b boolean, n double")
+    got = df.select(
+        normalize_bool(F.col("b"), df.schema["b"].dataType).alias("b"),
+        normalize_bool(F.col("n"), df.schema["n"].dataType).alias("n"),
+    ).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False), (False, False), (True, False)]
