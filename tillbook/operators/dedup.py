@@ -2,9 +2,10 @@
 
 The first row is the smallest by an explicit ordering (nulls last), so the
 result does not depend on how files were packed into partitions. It is computed
-as ``min(struct(ordering..., payload))`` in a hash aggregate rather than a
-window: copies of a key collapse map-side before the shuffle, so a key that
-holds a large share of the rows never reaches one task whole.
+as ``min(struct(ordering..., payload))`` in an aggregate rather than a window
+(Spark plans it sort-based, since the buffer holds strings): copies of a key
+collapse map-side before the shuffle, so a key that holds a large share of the
+rows never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ def keep_first(
     """One row per ``keys`` (null keys form their own group): the row with the smallest
     ``order_by`` values, each ascending with nulls last. Returns ``keys`` then ``payload``
     (all other columns by default), then the ``extra`` aggregates (name to column),
-    computed over the whole group in the same pass. Rows tied on every ordering column must be
-    interchangeable, as exact copies are."""
+    computed over the whole group in the same pass. Rows tied on every ordering column
+    must be interchangeable, as exact copies are."""
     keys = list(keys)
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
