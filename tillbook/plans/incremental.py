@@ -50,6 +50,7 @@ def merge_orders_by_day(tables: SalesTables, target_dir: str) -> DataFrame:
     ``orders_clean`` over the merged winners."""
     store = VersionedTable(tables.spark, f"{target_dir}/winners")
     day = file_date(F.col("source_file"))
+    # one value per calendar day with files: a short list, fetched to drive the loop
     days = sorted(
         (r["day"] for r in tables.orders.select(day.alias("day")).distinct().collect()),
         key=_day_version,
