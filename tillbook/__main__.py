@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("--out", required=True, help="output Parquet folder (replaced)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("tillbook").getOrCreate()
+    spark = SparkSession.builder.appName("tillbook").config("spark.ui.enabled", "false").getOrCreate()
     apply_recommended_conf(spark)
     if args.command == "job":
         if args.tables:
