@@ -22,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "components",
     )
+    before = _checksum(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("least")).select(
@@ -36,12 +37,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("a != b")
             .distinct()
         )
-        following = stored(smaller, "components")
-        settled = following.count() == edges.count() and following.join(
-            edges, ["a", "b"], "left_anti"
-        ).isEmpty()
-        edges = following
-        if settled:
+        edges = stored(smaller, "components")
+        now = _checksum(edges)
+        if now == before:
             break
+        before = now
     stars = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return stars.union(edges.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct()
+
+
+def _checksum(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges."""
+    hashed = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 16))).first())

@@ -9,10 +9,12 @@
    members that serve as its pivots (the smallest and largest ids), and its most similar
    pivot by odd sketch is confirmed on the full shingle sets. This links most members of
    even a large group without looking at all its pairs.
-4. Buckets that still hold several components are searched for the links that remain:
+4. Where a bucket still holds several components, members outside its largest one are
+   compared with members inside, picked by hash. This joins the parts of large groups.
+5. Buckets that hold several components even then are searched for all links that remain:
    all pairs *between* components whose sketches allow a link are confirmed on full sets.
    So no link between the classes of a bucket is lost.
-5. Components are the connected classes.
+6. Components are the connected classes.
 
 With 32 bands of 5 samples, two documents at similarity 0.8 share no bucket with
 probability 3e-6; the more similar, the less.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
@@ -35,8 +37,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 512
-#: How far a sketch estimate may fall short of the truth: over five standard deviations.
-MARGIN = 0.2
+#: How far a sketch estimate may fall short of the truth: over four standard deviations.
+MARGIN = 0.15
+#: Partners per class that are confirmed on full sets, the most similar first.
+PARTNERS = 3
 
 FEATURES = (
     "doc_id long, n_shingles long, set_hash1 long, set_hash2 long, bands array<long>, "
@@ -146,6 +150,30 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float
     return once.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links between them."""
+    return connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+
+
+def _split_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (``key``, ``id``) of buckets that hold several components, with their own
+    ``component`` and the bucket's largest one, ``main``."""
+    labelled = (
+        buckets.select("key", "id")
+        .join(labels, "id", "left")
+        .select("key", "id", F.coalesce("component", "id").alias("component"))
+    )
+    mixed = (
+        labelled.groupBy("key", "component")
+        .count()
+        .groupBy("key")
+        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("key", F.col("main.component").alias("main"))
+    )
+    return stored(labelled.join(mixed, "key"), "near-duplicate-split-buckets")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     width: int = SHINGLE,
@@ -193,30 +221,21 @@ def near_duplicate_groups(
     to_pivots = buckets.select(
         F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")
     ).where("a != b")
-    closest = (
-        promising(to_pivots)
-        .groupBy("a")
-        .agg(F.max(F.struct("estimate", (-F.col("b")).alias("b"))).alias("best"))
-        .select("a", (-F.col("best.b")).alias("b"))
-    )
-    links = stored(_confirmed(closest, candidates, width, similarity), "near-duplicate-links")
-    labels = connected_components(links)
 
-    labelled = stored(
-        buckets.select("key", "id")
-        .join(labels, "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("component")),
-        "near-duplicate-labels",
-    )
-    mixed = (
-        labelled.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("key", F.col("main.component").alias("main"))
-    )
-    split = labelled.join(mixed, "key")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(_confirmed(pairs, candidates, width, similarity), "near-duplicate-links")
+
+    def closest(pairs: DataFrame, n: int) -> DataFrame:
+        order = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
+        return promising(pairs).withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+
+    labels = connected_components(confirmed(closest(to_pivots, 1)))
+    split = _split_buckets(buckets, labels)
+    inside = split.where("component = main").groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("b"))
+    across = split.where("component != main").select("key", F.col("id").alias("a")).join(inside, "key")
+    labels = _joined(labels, confirmed(closest(across.select("a", "b"), PARTNERS)))
+
+    split = _split_buckets(buckets, labels)
     between = (
         split.where("component != main")
         .select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
@@ -224,10 +243,7 @@ def near_duplicate_groups(
         .where("of_a != of_b and (of_b = main or of_a < of_b)")
         .select("a", "b")
     )
-    more = stored(
-        _confirmed(promising(between), candidates, width, similarity), "near-duplicate-more-links"
-    )
-    groups = connected_components(links.union(more))
+    groups = _joined(labels, confirmed(promising(between)))
     return (
         features.select("doc_id", "n_shingles")
         .join(members, "doc_id", "left")
