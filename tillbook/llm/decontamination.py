@@ -27,7 +27,7 @@ from tillbook.llm.words import ALNUM, find_words, slices
 
 WINDOW = 13
 MAX_PHRASE_WORDS = 20_000_000
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 RESULTS = ("n_words", "spans", "items")
 
 

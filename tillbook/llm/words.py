@@ -159,7 +159,7 @@ def ngram_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     return mix(out)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into pieces of about ``max_bytes`` of text, one row at least."""
     column_data = batch.column(column).cast(pa.large_binary())
     if not batch.num_rows:
