@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.words import ALNUM, U64, Words, find_words, slices
 
-TRAIN_DOCUMENTS = 9_000
+TRAIN_DOCUMENTS = 6_000
 THRESHOLD = 0.7
 FEATURE_BITS = 18
 #: A token's features: the word, and its first bytes. Shorter words repeat the first feature.
@@ -65,8 +65,8 @@ class ToxicField:
         """Each token's probability of being toxic."""
         out = np.zeros(features.shape[1], np.float32)
         table, real = _chains(bounds)
-        emission = self.weights[features].sum(axis=0)
-        wide = max(1, 4_000_000 // CHAIN)
+        emission = sum(self.weights[row] for row in features)
+        wide = 8192  # chains at a time
         for c in range(0, table.shape[1], wide):
             at, ok = table[:, c : c + wide], real[:, c : c + wide]
             steps = int(ok.sum(axis=0).max())
