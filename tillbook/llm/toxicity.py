@@ -5,8 +5,8 @@ word beginnings that mark toxic documents far beyond chance, and labels their oc
 in toxic documents as toxic tokens. The random field learns from these token labels: each
 token is clean or toxic, by its own features and its neighbours' states. Forward-backward
 marginals then give every token of a text a probability. Spans are tokens at 0.5 and above,
-and the expected number of toxic tokens, calibrated on documents that the field did not
-see, gives the document's score.
+and their weight in a text, calibrated on documents that the field did not see, gives the
+document's score.
 
 Training runs on a bounded sample of labelled documents (``TRAIN_DOCUMENTS``); scoring
 covers every word of every text.
@@ -104,9 +104,13 @@ class ToxicField:
 
 
 def _summary(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0], np.cumsum(marginals, dtype=np.float64)])
+    """What a text's score depends on: its toxic tokens, counted by squared probability, so that
+    the many tokens of a long clean text that are barely suspicious don't add up, and its length,
+    where all texts of one chain or less count alike."""
+    total = np.concatenate([[0], np.cumsum(marginals.astype(np.float64) ** 2)])
     toxic = np.maximum(total[bounds[1:]] - total[bounds[:-1]], 0)
-    return np.stack([np.ones(len(toxic)), np.log(toxic + 0.02), np.log1p(np.diff(bounds))], axis=1)
+    length = np.log(np.maximum(np.diff(bounds), CHAIN))
+    return np.stack([np.ones(len(toxic)), np.log(toxic + 0.02), length], axis=1)
 
 
 def _token_labels(features: np.ndarray, words: Words, toxic: np.ndarray) -> np.ndarray:
@@ -151,6 +155,8 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 20) -> ToxicField:
     held = find_words(texts.filter(pa.array(~fit)), ALNUM)
     x = _summary(field.marginals(_features(held), held.bounds), held.bounds)
     field.calibration = _logistic(x, toxic[~fit])
+    if field.calibration[2] > 0:  # length alone never makes a text toxic
+        field.calibration = np.append(_logistic(x[:, :2], toxic[~fit]), 0.0)
     return field
 
 
