@@ -16,19 +16,22 @@ from tillbook.plans.records import check_order_dates
 D = dt.date
 
 
-def test_four_order_case(spark):
+def test_paid_lines_and_rejects(spark):
     t = tables(
         spark,
         [
-            order("1", "C1", "2025-03-01 10:00:00", [(1, "A", 10.0)], pos=0),
-            order("2", "C1", "2025-03-01 11:00:00", [(2, "B", 5.0)], pos=1),
-            order("3", "C2", "2025-03-02 12:00:00", [(1, "X", 50.0)], status="pending", pos=2),
-            order("4", "C3", "2025-03-02 13:00:00", [(1, "Z", -1.0)], pos=3),
+            order("K7", "C9", "2025-03-11 08:15:00", [(3, "TEA", 4.25), (1, "CUP", -7.5)], pos=0),
+            order("K8", "C4", "2025-03-12 19:40:00", [(2, "POT", 31.2)], status="Paid", pos=1),
+            order("K9", None, "2025-03-12 20:05:00", [(4, "TEA", 0.0), (1, "JUG", None)], pos=2),
         ],
     )
-    got = sorted(rows(sales.paid_line_revenue(t)))
-    assert got == [("1", 1, 10.0, 10.0), ("2", 2, 5.0, 10.0)]
-    assert [r.order_id for r in sales.rejected_items(t).collect()] == ["4"]
+    assert sorted(rows(sales.paid_line_revenue(t))) == [("K7", 3, 4.25, 12.75), ("K9", 4, 0.0, 0.0)]
+    assert [(r.order_id, r.item_sku) for r in sales.rejected_items(t).collect()] == [("K7", "CUP")]
+
+
+def test_lenient_date_ignores_text_with_line_breaks(spark):
+    df = spark.createDataFrame([("2025-03-05 late\nentry",)], "s string")
+    assert df.select(lenient_date(df.s)).first()[0] == D(2025, 3, 5)
 
 
 def test_dedup_grain(spark):

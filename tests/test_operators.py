@@ -29,6 +29,12 @@ def test_diff_tables(spark):
         diff_tables(left, right.selectExpr("k", "n", "cast(m as float) m"), ["k"])
 
 
+def test_diff_tables_sees_gaps_just_above_the_tolerance(spark):
+    left = spark.createDataFrame([("a", 1.005), ("b", 1e30), ("c", 0.07)], "k string, m double")
+    right = spark.createDataFrame([("a", 1.0249), ("b", 2e30), ("c", 0.06)], "k string, m double")
+    assert {r.k for r in diff_tables(left, right, ["k"]).collect()} == {"a", "b"}
+
+
 def test_salted_join_equals_plain_join_under_skew(spark):
     from pyspark.sql import functions as F
 

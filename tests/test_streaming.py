@@ -79,6 +79,16 @@ def test_merge_by_day_resumes_and_is_idempotent(spark, scratch, batch):
     assert _sorted(again) == _sorted(got)
 
 
+def test_merge_takes_late_days_and_files_without_a_day(spark, scratch, batch):
+    target = f"{scratch}/target"
+    undated = {**ORDERS[0], "order_id": "U", "source_file": "/in/extra.json"}
+    every = [*ORDERS, undated]
+    for days in (("03.json", "extra.json"), ("01.json", "03.json"), ("02.json", "01.json")):
+        some = [r for r in every if r["source_file"].endswith(days)]
+        got = incremental.merge_orders_by_day(tables(spark, some, CUSTOMERS), target)
+    assert _sorted(got) == _sorted(sales.orders_clean(tables(spark, every, CUSTOMERS)))
+
+
 def test_day_range_replaces_only_its_dates(spark, scratch, batch):
     full = sales.daily_city_sales(batch)
     part = incremental.daily_sales_day_range(batch, "2025-03-03", "2025-03-03")

@@ -17,8 +17,8 @@ from tillbook.functions.text import strip_ws
 _DATE_TIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 _DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
 # Lenient: a year, optional month, optional day, then after a full date a blank
-# or 'T' may start text that is ignored.
-_LENIENT_SHAPE = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[ T].*)?)?)?$"
+# or 'T' may start text that is ignored, line breaks included.
+_LENIENT_SHAPE = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[ T].*)?)?)?$"
 _FILE_DAY = r"orders_(\d{4}-\d{2}-\d{2})"
 
 

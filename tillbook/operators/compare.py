@@ -32,8 +32,8 @@ def diff_tables(
     """Rows whose keys are on one side only, or whose values differ: ``keys``, ``in_left``,
     ``in_right``, ``differing`` (names of the differing value columns, in column order;
     empty when on one side only). Keys match null to null and must be unique per side.
-    Floating and decimal values differ when they are more than ``atol`` apart (compared
-    as exact decimals at two places when ``atol`` is 0.01); other values when not equal.
+    Floating and decimal values differ when they are more than ``atol`` apart, compared as
+    decimals of ten places where they fit; other values when not equal.
     Fails when the two sides do not have the same columns and types."""
     if left.dtypes != right.dtypes:
         raise ValueError(f"schemas differ: {left.dtypes} vs {right.dtypes}")
@@ -47,16 +47,14 @@ def diff_tables(
     )
     joined = l.join(r, [l[k].eqNullSafe(r["r_" + k]) for k in keys], "full_outer")
     both = F.col("in_left").isNotNull() & F.col("in_right").isNotNull()
-    cents = T.DecimalType(38, 2)
+    exact = T.DecimalType(38, 10)
 
     def differs(c: str):
         a, b = F.col("l_" + c), F.col("r_" + c)
         if c not in fractional:
             return ~a.eqNullSafe(b)
-        if atol == 0.01:
-            gap = F.abs(a.cast(cents) - b.cast(cents)) > F.lit(0.01).cast(cents)
-        else:
-            gap = F.abs(a - b) > F.lit(atol)
+        gap = F.abs(a.try_cast(exact) - b.try_cast(exact)) > F.lit(atol).cast(exact)
+        gap = F.coalesce(gap, F.abs(a - b) > F.lit(atol), ~a.eqNullSafe(b))
         return F.when(a.isNull() & b.isNull(), False).when(a.isNull() | b.isNull(), True).otherwise(gap)
 
     names = F.array_compact(F.array(*[F.when(both & differs(c), F.lit(c)) for c in values]))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import fill_zero
 
 # A key holding more than this share of the rows is hot: at most 1 / HOT_SHARE keys.
-HOT_SHARE = 0.001
+HOT_SHARE = 0.00001
 SALT_BUCKETS = 64
 
 

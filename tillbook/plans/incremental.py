@@ -11,8 +11,6 @@ nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +22,9 @@ from tillbook.plans.exports import daily_file_lines
 from tillbook.plans.sales import daily_city_sales
 from tillbook.sinks.files import write_daily_lines
 from tillbook.schemas import ORDERS_CLEAN_COLUMNS
-from tillbook.sinks.versioned import VersionedTable
+from tillbook.session import cut_lineage
 from tillbook.sources.tables import SalesTables
 
-NO_DAY = 99_991_231  # version for records whose file name carries no day: merged last
-
-
-def _day_version(day: dt.date | None) -> int:
-    return NO_DAY if day is None else int(day.strftime("%Y%m%d"))
-
-
 def orders_clean_from_winners(winners: DataFrame, customers: DataFrame) -> DataFrame:
     orders = winners_as_orders(winners)
     return (
@@ -44,33 +35,38 @@ def orders_clean_from_winners(winners: DataFrame, customers: DataFrame) -> DataF
 
 
 def merge_orders_by_day(tables: SalesTables, target_dir: str) -> DataFrame:
-    """Merge the order records into the winners table at ``target_dir`` one file day at a
-    time, in ascending day order, one committed version per day. After a stop, the
-    next call resumes from the first day after the last committed one. Returns
-    ``orders_clean`` over the merged winners."""
-    store = VersionedTable(tables.spark, f"{target_dir}/winners")
+    """Merge the order records into the winners kept at ``target_dir``, one file day at a time,
+    and return ``orders_clean`` over all records merged so far.
+
+    Which files are merged, and with how many records, is kept in a list beside the winners. So
+    late days, further files of an earlier day, grown files and files without a day all get
+    merged, in any order. Each day's winners are appended as a part of their own, at a cost that
+    follows the day's size, and the parts are reduced when read. A stop between a part and its
+    entry in the list only repeats that part, which changes nothing."""
+    spark = tables.spark
+    parts, merged = f"{target_dir}/winner_parts", f"{target_dir}/merged_files"
     day = file_date(F.col("source_file"))
-    # one value per calendar day with files: a short list, fetched to drive the loop
+    files = tables.orders.groupBy("source_file").agg(F.count("*").alias("n_records"))
+    files.limit(0).write.mode("append").parquet(merged)  # an empty list on the first run
+    known = spark.read.parquet(merged)
+    pending = cut_lineage(files.join(known, ["source_file", "n_records"], "left_anti"))
+    # one value per calendar day with new files: a short list, fetched to drive the loop
     days = sorted(
-        (r["day"] for r in tables.orders.select(day.alias("day")).distinct().collect()),
-        key=_day_version,
+        (r["day"] for r in pending.select(day.alias("day")).distinct().collect()),
+        key=lambda d: (d is None, d),
     )
-    done = store.latest()
     for d in days:
-        version = _day_version(d)
-        if done is not None and version <= done:
-            continue
-        todays = tables.orders.filter(day.isNull() if d is None else day == F.lit(d))
+        of_day = day.isNull() if d is None else day == F.lit(d)
+        new_files = pending.where(of_day)
+        todays = tables.orders.filter(of_day)
         if "file_day" in tables.orders.columns:
             todays = todays.filter(F.col("file_day").isNull() if d is None else F.col("file_day") == F.lit(d))
-        candidates = line_candidates(todays)
-        if done is not None:
-            candidates = store.read(done).unionByName(candidates)
-        store.write(line_winners(candidates), version)
-        done = version
-    if done is None:
+        todays = todays.join(new_files.select("source_file"), "source_file", "left_semi")
+        line_winners(line_candidates(todays)).write.mode("append").parquet(parts)
+        new_files.write.mode("append").parquet(merged)
+    if spark.read.parquet(merged).isEmpty():
         raise ValueError("no order records to merge")
-    return orders_clean_from_winners(store.read(done), tables.customers)
+    return orders_clean_from_winners(line_winners(spark.read.parquet(parts)), tables.customers)
 
 
 def records_of_days(orders: DataFrame, first_day: str, last_day: str) -> DataFrame:

@@ -102,7 +102,7 @@ def seven_day_net_average(tables: SalesTables) -> DataFrame:
         "date",
         "city",
         "channel",
-        (total / F.lit(7)).cast("double").alias("avg_7d_net_eur"),
+        (total.cast("double") / 7).alias("avg_7d_net_eur"),
         F.count(F.lit(1)).over(w).cast("int").alias("days_present"),
     )
 
