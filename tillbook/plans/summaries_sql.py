@@ -91,7 +91,7 @@ SEVEN_DAY_NET_AVERAGE_SQL = (
     + SUMMARY_CTE
     + """
 SELECT s.date, s.city, s.channel,
-       CAST(sum(CAST(p.net_revenue_eur AS DECIMAL(38,2))) / 7 AS DOUBLE) AS avg_7d_net_eur,
+       CAST(sum(CAST(p.net_revenue_eur AS DECIMAL(38,2))) AS DOUBLE) / 7 AS avg_7d_net_eur,
        CAST(count(*) AS INTEGER) AS days_present
 FROM summary s JOIN summary p
   ON s.city IS NOT DISTINCT FROM p.city AND s.channel IS NOT DISTINCT FROM p.channel
