@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm import plain
 from tillbook.llm import (
+    bucket_links,
     chat_format,
     decontamination,
     line_runs,
@@ -105,6 +106,25 @@ def test_near_duplicates(docs, no_docs, width):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_near_duplicates_of_one_large_group(spark, monkeypatch):
+    """Copies of one text with more or fewer changes: many are nearly, but not quite, alike
+    enough. Small blocks deal each bucket to many cells."""
+    monkeypatch.setattr(bucket_links, "BLOCK", 700)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(90)]
+    texts = {}
+    for k in range(120):
+        words = list(base)
+        for _ in range(rng.choice([2, 4, 6])):
+            words[rng.randrange(90)] = f"new{rng.randrange(10**6)}"
+        texts[k] = " ".join(words)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(frame)
+    want = plain.groups(texts, 5)
+    assert 2 < len({head for _, head in want.values()}) < 100
+    assert by_id(found, "n_shingles", "component_id") == want
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(7, 7), (100, 90), (90, 95), (100, 90)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))

@@ -11,9 +11,10 @@
    even a large group without looking at all its pairs.
 4. Where a bucket still holds several components, members outside its largest one are
    compared with members inside, picked by hash. This joins the parts of large groups.
-5. Buckets that hold several components even then are searched for all links that remain:
-   all pairs *between* components whose sketches allow a link are confirmed on full sets.
-   So no link between the classes of a bucket is lost.
+5. Buckets that hold several components even then are searched for all links that remain
+   *between* components, in blocks (see ``bucket_links``): first by odd sketch, then members
+   whose sketches allow a link on their full sets. So no link between the classes of a
+   bucket is lost, and no table of pairs is made.
 6. Components are the connected classes.
 
 With 32 bands of 5 samples, two documents at similarity 0.8 share no bucket with
@@ -29,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.bucket_links import in_cells, joining_links, with_promising_partner
 from tillbook.llm.components import connected_components
 from tillbook.llm.tables import stored
 from tillbook.llm.words import FOLDED, U64, Words, find_words, mix, ngram_hashes, slices
@@ -127,6 +129,13 @@ def estimated_similarity(a: Column, b: Column, samples: int) -> Column:
     return 1 + SKETCH_BITS / (4.0 * samples) * F.log(inside)
 
 
+def _may_link(similarity: float, samples: int) -> np.ndarray:
+    """For each number of bits in which two odd sketches may differ, whether the similarity
+    estimated from it allows a link."""
+    inside = np.maximum(1 - 2 * np.arange(SKETCH_BITS + 1) / SKETCH_BITS, 1e-9)
+    return 1 + SKETCH_BITS / (4 * samples) * np.log(inside) >= similarity - MARGIN
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     percent = round(similarity * 100)
@@ -157,21 +166,31 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def _split_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """Members (``key``, ``id``) of buckets that hold several components, with their own
-    ``component`` and the bucket's largest one, ``main``."""
+    ``component``, the bucket's largest one, ``main``, and how many shingles its members have:
+    all (``shingles``) and those outside ``main`` (``shingles_outside``)."""
     labelled = (
-        buckets.select("key", "id")
+        buckets.select("key", "id", "n_shingles")
         .join(labels, "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("component"))
+        .select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     )
     mixed = (
         labelled.groupBy("key", "component")
-        .count()
+        .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("size"))
         .groupBy("key")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("members", "component", "size")).alias("main"),
+            F.count("*").alias("n"),
+            F.sum("size").alias("shingles"),
+        )
         .where("n > 1")
-        .select("key", F.col("main.component").alias("main"))
+        .select(
+            "key",
+            F.col("main.component").alias("main"),
+            "shingles",
+            (F.col("shingles") - F.col("main.size")).alias("shingles_outside"),
+        )
     )
-    return stored(labelled.join(mixed, "key"), "near-duplicate-split-buckets")
+    return stored(labelled.drop("n_shingles").join(mixed, "key"), "near-duplicate-split-buckets")
 
 
 def near_duplicate_groups(
@@ -198,7 +217,7 @@ def near_duplicate_groups(
         "near-duplicate-classes",
     )
     heads = features.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
-    keys = heads.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
+    keys = heads.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("key"))
     shared = (
         keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     )
@@ -236,14 +255,14 @@ def near_duplicate_groups(
     labels = _joined(labels, confirmed(closest(across.select("a", "b"), PARTNERS)))
 
     split = _split_buckets(buckets, labels)
-    between = (
-        split.where("component != main")
-        .select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-        .join(split.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), "main"), "key")
-        .where("of_a != of_b and (of_b = main or of_a < of_b)")
-        .select("a", "b")
+    in_blocks = in_cells(split).join(sketches.withColumnRenamed("doc_id", "id"), "id")
+    near = stored(with_promising_partner(in_blocks, _may_link(similarity, bands * rows)), "near-duplicate-cells")
+    found = joining_links(
+        near.join(candidates.withColumnRenamed("doc_id", "id"), "id"),
+        lambda texts: shingle_sets(find_words(texts, FOLDED), width),
+        round(similarity * 100),
     )
-    groups = _joined(labels, confirmed(promising(between)))
+    groups = _joined(labels, stored(found, "near-duplicate-links"))
     return (
         features.select("doc_id", "n_shingles")
         .join(members, "doc_id", "left")
