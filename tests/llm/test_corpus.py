@@ -111,12 +111,12 @@ def test_near_duplicates_of_one_large_group(spark, monkeypatch):
     enough. Small blocks deal each bucket to many cells."""
     monkeypatch.setattr(bucket_links, "BLOCK", 700)
     rng = random.Random(3)
-    base = [f"w{i}" for i in range(90)]
+    base = [f"w{i}" for i in range(180)]
     texts = {}
     for k in range(120):
         words = list(base)
-        for _ in range(rng.choice([2, 4, 6])):
-            words[rng.randrange(90)] = f"new{rng.randrange(10**6)}"
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            words[rng.randrange(180)] = f"new{rng.randrange(10**6)}"
         texts[k] = " ".join(words)
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = near_duplicates.near_duplicate_groups(frame)
