@@ -211,10 +211,13 @@ def near_duplicate_groups(
     features = stored(describe(texts, width, bands, rows), "near-duplicate-features")
     same_set = ["set_hash1", "set_hash2", "n_shingles"]
     filled = features.where("n_shingles > 0")
-    classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
+    # stored, so that the join may split a class that holds a large part of all documents
+    classes = stored(
+        filled.groupBy(*same_set).agg(F.min("doc_id").alias("class_id")), "near-duplicate-classes"
+    )
     members = stored(
         filled.select("doc_id", *same_set).join(classes, same_set).select("doc_id", "class_id"),
-        "near-duplicate-classes",
+        "near-duplicate-members",
     )
     heads = features.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
     keys = heads.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("key"))
