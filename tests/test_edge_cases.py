@@ -10,7 +10,7 @@ from tests.builders import order, rows, tables
 from tillbook.functions.dates import lenient_date, order_date
 from tillbook.functions.flags import normalize_bool
 from tillbook.functions.numbers import parse_amount
-from tillbook.plans import records, sales
+from tillbook.plans import quality, records, sales
 from tillbook.plans.records import check_order_dates
 
 D = dt.date
@@ -156,6 +156,29 @@ def test_half_even_rounding(spark):
     assert got == [0.12, 0.14]
 
 
+def test_money_keeps_all_digits_at_any_size(spark):
+    prices = [0.0050001, 1e10, 12345678901.25, 1e18, float("inf")]
+    o = [order(f"O{k}", "C1", f"2025-03-{k + 1:02d}", [(1, "S", p)], pos=k) for k, p in enumerate(prices)]
+    t = tables(spark, o, [("C1", "Lyon", "1"), ("C1", "Lyon", "1")])
+    for grain in ("line", "order"):
+        got = {r.date.day: r.gross_revenue_eur for r in sales.daily_city_sales(t, grain).collect()}
+        assert got == {1: 0.01, 2: 2e10, 3: 24691357802.5, 4: 2e18, 5: None}
+
+
+def test_refund_amounts_of_any_size(spark):
+    texts = ["-0.123456789", "1e31", "-2", "x"]
+    t = tables(spark, [], [], [(str(k), text, None) for k, text in enumerate(texts)])
+    got = {r.order_id: (r.amount_eur, r.amount_ok) for r in records.refunds_coerced(t).collect()}
+    assert got == {"0": (-0.123456789, True), "1": (1e31, True), "2": (-2.0, True), "3": (None, False)}
+
+
+def test_orphan_refunds_keep_rows_without_an_id(spark):
+    o = [order("A", "C1", "2025-03-01", None, status="open")]
+    refunds = [("A", "-1", None), ("B", "-2", None), (None, "-3", None), (None, "-3", None)]
+    got = quality.orphan_refunds(tables(spark, o, [], refunds)).collect()
+    assert sorted((r.order_id or "", r.amount) for r in got) == [("", "-3"), ("", "-3"), ("B", "-2")]
+
+
 def test_null_city_group_and_duplicate_listing(spark):
     o = [
         order("A", "C1", "2025-03-01", [(1, "S", 10.0)]),

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.builders import order, tables
-from tillbook.plans import exports, job, sales
+from tillbook.plans import exports, incremental, job, sales
 from tillbook.sources.tables import SalesTables
 
 
@@ -120,3 +120,21 @@ def test_summary_format_options(spark):
     lines = exports.all_file_lines(sales.daily_city_sales(t), sep=",", scale=3).orderBy("line_no").collect()
     assert lines[0].line.startswith("date,city,channel,")
     assert lines[1].line == '2025-03-01,"Lyon, Centre",web,1,1,1,2.500,0.000,2.500'
+
+
+def test_partial_rerun_keeps_other_dates_of_the_summary_table(spark, scratch):
+    orders = [
+        order("A", "C1", "2025-03-01", [(1, "S", 10.0)], file_day=1),
+        order("B", "C1", "2025-03-02", [(1, "S", 20.0)], file_day=2),
+        order("C", None, None, [(2, "S", 1.0)], file_day=2, pos=1),
+    ]
+    outputs = job.JobOutputs(f"{scratch}/rerun")
+    customers = [("C1", "Lyon", "1")]
+    first = job.run_sales_job(tables(spark, orders, customers), outputs)
+    stages = {r.stage: (r.rows_in, r.rows_out) for r in first.stages.collect()}
+    assert stages["dedup"] == (3, 3) and stages["active_filter"] == (3, 2)
+    orders[1]["items"][0]["unit_price"] = 25.0
+    changed = incremental.daily_sales_day_range(tables(spark, orders, customers), "2025-03-02", "2025-03-02")
+    incremental.replace_summary_dates(changed, outputs.daily_city_sales, outputs.daily_files)
+    table = spark.read.parquet(outputs.daily_city_sales)
+    assert {(str(r.date), r.gross_revenue_eur) for r in table.collect()} == {("2025-03-01", 10.0), ("2025-03-02", 25.0)}

@@ -12,11 +12,11 @@ from pyspark.sql import types as T
 
 from tillbook.functions.text import strip_ws
 
-# Exact money for sums: 30 integer digits, 8 decimals.
-MONEY = T.DecimalType(38, 8)
-# Operands of a line product; their product is decimal(37, 8) and stays exact.
-_QTY = T.DecimalType(18, 0)
-_PRICE = T.DecimalType(18, 8)
+# Exact money for sums: 28 integer digits, 10 decimals.
+MONEY = T.DecimalType(38, 10)
+# Operands whose products have exactly the digits of MONEY.
+_QTY, _PRICE = T.DecimalType(10, 0), T.DecimalType(27, 10)
+_TIMES, _AMOUNT = T.DecimalType(8, 0), T.DecimalType(29, 10)
 
 
 def price_or_null(c: Column) -> Column:
@@ -25,8 +25,17 @@ def price_or_null(c: Column) -> Column:
 
 
 def exact_line_gross(qty: Column, price: Column) -> Column:
-    """qty times price without binary rounding; null when either is null."""
-    return (qty.cast(_QTY) * price.cast(_PRICE)).cast(MONEY)
+    """qty times price without binary rounding; null when either is null. Factors too large for
+    that are multiplied as doubles. An infinite product, or one of 10^28 or more, is null."""
+    exact = qty.try_cast(_QTY) * price.try_cast(_PRICE)
+    return F.coalesce(exact.cast(MONEY), (qty.cast("double") * price).try_cast(MONEY))
+
+
+def times(amount: Column, n: Column) -> Column:
+    """An exact amount taken ``n`` times with all its decimals; amounts of 10^19 or more are
+    multiplied as doubles."""
+    exact = amount.try_cast(_AMOUNT) * n.try_cast(_TIMES)
+    return F.coalesce(exact.cast(MONEY), (amount.cast("double") * n).try_cast(MONEY))
 
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
@@ -37,9 +46,18 @@ def parse_amount(c: Column) -> Column:
     """Amount text as an exact decimal: surrounding white space removed, then a
     decimal number with optional sign and exponent (``-1e1`` is -10). Anything
     else (``error``, ``n/a``, empty, ``NaN``, ``inf``, decimal commas, digit
-    separators) is null."""
+    separators) is null, and so is an amount of 10^28 or more."""
+    return _parsed(c, MONEY)
+
+
+def parse_number(c: Column) -> Column:
+    """Amount text, read as ``parse_amount`` does, as the nearest double of any size."""
+    return _parsed(c, T.DoubleType())
+
+
+def _parsed(c: Column, kind: T.DataType) -> Column:
     s = strip_ws(c)
-    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast(MONEY))
+    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast(kind))
 
 
 def fill_zero(c: Column) -> Column:

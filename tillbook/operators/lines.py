@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import exact_line_gross, price_or_null
+from tillbook.functions.numbers import MONEY, exact_line_gross, price_or_null
 
 PAID = "paid"
 
@@ -110,7 +110,7 @@ def items_totals(items: Column) -> Column:
         F.lit(0).alias("n"),
         F.lit(None).cast("bigint").alias("qty"),
         F.lit(None).cast("double").alias("gross"),
-        F.lit(None).cast("decimal(38,8)").alias("gross_exact"),
+        F.lit(None).cast(MONEY).alias("gross_exact"),
     )
 
     def add(acc: Column, x: Column) -> Column:
@@ -126,9 +126,7 @@ def items_totals(items: Column) -> Column:
             .alias("gross"),
             F.when(ge.isNull(), acc["gross_exact"])
             .otherwise(
-                (F.coalesce(acc["gross_exact"], F.lit(0).cast("decimal(38,8)")) + ge).cast(
-                    "decimal(38,8)"
-                )
+                (F.coalesce(acc["gross_exact"], F.lit(0).cast(MONEY)) + ge).cast(MONEY)
             )
             .alias("gross_exact"),
         )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import MONEY, round_money
+from tillbook.functions.numbers import MONEY, round_money, times
 
 
 def city_channel_totals(
@@ -47,8 +47,8 @@ def city_channel_totals(
             F.sum("n_orders").alias("orders_count"),
             F.count(F.lit(1)).alias("unique_customers"),
             F.sum(F.col("items") * weight).alias("items_sold"),
-            F.sum((F.col("gross") * weight).cast(MONEY)).alias("gross_exact"),
-            F.sum((F.col("refunds") * weight).cast(MONEY)).alias("refunds_exact"),
+            F.sum(times(F.col("gross"), weight)).alias("gross_exact"),
+            F.sum(times(F.col("refunds"), weight)).alias("refunds_exact"),
         )
     )
 

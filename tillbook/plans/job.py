@@ -140,20 +140,25 @@ def run_sales_job(tables: SalesTables, outputs: JobOutputs, grain: str = "line")
         .select(*SUMMARY_COLUMNS),
         ["date", "city", "channel"],
     )
-    write_table(summary, outputs.daily_city_sales)
-    written = spark.read.parquet(outputs.daily_city_sales)
+    # by date, as partial reruns replace single dates of this table
+    write_table(summary, outputs.daily_city_sales, partition_by=["date"])
+    written = spark.read.schema(summary.schema).parquet(outputs.daily_city_sales).select(*SUMMARY_COLUMNS)
     fmt = (outputs.summary_sep, outputs.money_scale)
     write_daily_lines(daily_file_lines(written, *fmt), outputs.daily_files)
     write_single_text(all_file_lines(written, *fmt), outputs.all_file)
 
     listed = tables.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     after_match = (
-        deduped.select("customer_id")
+        deduped.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"))
         .join(listed, "customer_id", "left")
-        .agg(F.count(F.lit(1)).alias("kept"), F.sum(F.coalesce(F.col("n"), F.lit(1))).alias("rows"))
+        .agg(
+            F.sum("orders").alias("kept"),
+            F.sum(F.col("orders") * F.coalesce(F.col("n"), F.lit(1))).alias("rows"),
+        )
         .first()
     )
-    kept, matched = int(after_match["kept"]), int(after_match["rows"] or 0)
+    kept, matched = int(after_match["kept"] or 0), int(after_match["rows"] or 0)
     clean = spark.read.parquet(outputs.orders_clean).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("order_date").isNull()).alias("unparsed")
     ).first()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import file_date, order_date
 from tillbook.functions.flags import normalize_bool
-from tillbook.functions.numbers import parse_amount
+from tillbook.functions.numbers import parse_number
 from tillbook.functions.text import strip_ws
 from tillbook.operators.compare import table_shape as table_shape_of
 from tillbook.operators.compare import union_batches
@@ -64,7 +64,7 @@ def refund_amount_issues(tables: SalesTables) -> DataFrame:
     """Refund rows whose amount the summary cannot take at face value: unreadable text
     (counted as 0), zero, or positive (which raises net revenue instead of lowering it).
     Columns ``order_id, amount, created_at, issue``, repeats kept."""
-    amount = parse_amount(F.col("amount"))
+    amount = parse_number(F.col("amount"))
     issue = (
         F.when(amount.isNull(), "unreadable")
         .when(amount == 0, "zero")
@@ -76,11 +76,12 @@ def refund_amount_issues(tables: SalesTables) -> DataFrame:
 
 
 def orphan_refunds(tables: SalesTables) -> DataFrame:
-    """Refund rows whose order id is null or matches no order record of any status."""
+    """Refund rows whose order id is null or matches no order record of any status. Rows
+    without an id pass around the join, which would send them all to one task."""
     known = tables.orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-    return tables.refunds.join(known, "order_id", "left_anti").select(
-        "order_id", "amount", "created_at"
-    )
+    refunds = tables.refunds.select("order_id", "amount", "created_at")
+    unmatched = refunds.filter(F.col("order_id").isNotNull()).join(known, "order_id", "left_anti")
+    return unmatched.union(refunds.filter(F.col("order_id").isNull()))
 
 
 def unknown_customer_orders(tables: SalesTables) -> DataFrame:

@@ -7,6 +7,8 @@ run are rewritten and all other days are left untouched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,9 @@ def write_table(
     name: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
-    """Replace a Parquet table at ``path``; also register it as ``name`` in the
+    """Replace a Parquet table at ``path``, stored in a folder per value of ``partition_by``; also register it as ``name`` in the
     session catalog when given. With ``jdbc_url``, replace table ``name`` in that
     database instead, written in parallel by the executors."""
     if jdbc_url is not None:
@@ -43,7 +46,9 @@ def write_table(
             raise ValueError("a JDBC write needs a table name")
         df.write.mode("overwrite").jdbc(jdbc_url, name, properties=jdbc_properties or {})
         return
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer.option("path", path).saveAsTable(name)
     else:
