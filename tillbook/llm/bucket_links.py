@@ -97,7 +97,8 @@ def with_promising_partner(members: DataFrame, may_link: np.ndarray) -> DataFram
         found, n = [], 0
         for cell in _cells(batches):
             sides = _Sides(cell)
-            sketches = cell["sketch"].combine_chunks().flatten().to_numpy().reshape(cell.num_rows, -1)
+            sketches = cell["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64)
+            sketches = sketches.reshape(cell.num_rows, -1)
             sketches_b = sketches[sides.b]
             hit, hit_b = np.zeros(cell.num_rows, bool), np.zeros(len(sides.b), bool)
             for row in sides.a:
