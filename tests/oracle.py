@@ -13,7 +13,7 @@ from tillbook.sources.tables import INPUT_TABLES
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in (*INPUT_TABLES, "customer_listings"):
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')"
         )

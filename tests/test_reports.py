@@ -5,7 +5,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tillbook import reports
-from tillbook.plans import analytics_sql, exports_sql, feed_sql, quality_sql, records_sql, summaries_sql
+from tillbook.plans import analytics_sql, exports_sql, feed_sql, products_sql, quality_sql, records_sql, summaries_sql
 
 CASES = {
     "first_order_records": records_sql.FIRST_ORDER_RECORDS_SQL,
@@ -46,6 +46,9 @@ CASES = {
     "daily_summary_files": exports_sql.DAILY_SUMMARY_FILES_SQL,
     "summary_export_all": exports_sql.SUMMARY_EXPORT_ALL_SQL,
     "run_sales_job": exports_sql.RUN_SALES_JOB_SQL,
+    "summary_by_sku_city": products_sql.SUMMARY_BY_SKU_CITY_SQL,
+    "product_pairs": products_sql.PRODUCT_PAIRS_SQL,
+    "orders_clean_customer_dedup": products_sql.ORDERS_CLEAN_FIRST_LISTING_SQL,
     "order_feed_ingest": feed_sql.ORDER_FEED_INGEST_SQL,
     "order_feed_quarantine": feed_sql.ORDER_FEED_QUARANTINE_SQL,
 }

@@ -70,6 +70,26 @@ def round_money(c: Column, scale: int = 2) -> Column:
     return F.bround(c, scale)
 
 
+def plain_text(c: Column) -> Column:
+    """A double in plain digits, never with an exponent: as few digits as read back to the same
+    value, at least one of them after the point (``-7.5``, ``-5.0``, ``-12345678.0``)."""
+
+    def rounded(digits: int) -> Column:
+        return F.format_string(f"%.{digits - 1}e", c)
+
+    # 15 digits hold every shorter number exactly; some doubles need 16 or 17
+    text = F.coalesce(*[F.when(rounded(n).cast("double") == c, rounded(n)) for n in (15, 16)], rounded(17))
+    digits = F.regexp_replace(F.regexp_replace(text, r"^-|\.|e.*$", ""), "0+$", "")
+    exponent = F.regexp_extract(text, r"e(.*)$", 1).try_cast("int")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    whole = F.when(exponent >= 0, F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")))
+    rest = F.when(exponent >= 0, F.substring(digits, exponent + 2, F.length(digits))).otherwise(
+        F.concat(F.repeat(F.lit("0"), -exponent - 1), digits)
+    )
+    plain = F.concat(sign, F.coalesce(whole, F.lit("0")), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c.cast("string")).when(c.isNotNull(), plain)
+
+
 def money_text(c: Column, scale: int = 2) -> Column:
     """Fixed decimals for export: ``136.80``, ``0.00``, ``-4.75``; no grouping, no exponent."""
     return F.bround(c.cast(MONEY), scale).cast(T.DecimalType(38, scale)).cast("string")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.flags import normalize_bool
+from tillbook.operators.dedup import keep_first
+from tillbook.rules import BusinessRules
 
 
 def normalize_customers(customers: DataFrame) -> DataFrame:
@@ -28,6 +30,19 @@ def active_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def counted_customers(customers: DataFrame, rules: BusinessRules) -> DataFrame:
+    """Listings, ``customer_id, city``, of the customers whose orders count under ``rules``."""
+    if rules.exclude_inactive_customers:
+        return active_customers(customers)
+    return normalize_customers(customers).select("customer_id", "city")
+
+
+def first_listings(listings: DataFrame) -> DataFrame:
+    """Each customer's first listing, by file name and position in the file, as
+    ``customer_id, city, is_active``."""
+    return keep_first(listings, ["customer_id"], ["source_file", "record_pos"], ["city", "is_active"])
+
+
 def listing_counts(active: DataFrame) -> DataFrame:
     """``customer_id, city, listings``: how often each active (customer, city) pair is
     listed. Joining on this instead of the raw listings keeps distinct counts exact

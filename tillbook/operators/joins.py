@@ -75,10 +75,13 @@ def salted_join(
     )
 
 
-def join_customers(orders: DataFrame, active: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Orders of active customers with their ``city``: one row per matching listing,
-    unknown or inactive customers dropped. With ``hot`` customer ids the join is salted
-    on ``order_id``."""
+def join_customers(
+    orders: DataFrame, listings: DataFrame, hot: DataFrame | None = None, keep_unlisted: bool = False
+) -> DataFrame:
+    """Orders with the ``city`` of their customer: one row per matching listing. Orders of
+    customers without one are dropped, or kept once with ``keep_unlisted``. With ``hot``
+    customer ids the join is salted on ``order_id``."""
+    how = "left" if keep_unlisted else "inner"
     if hot is None:
-        return orders.join(active, "customer_id", "inner")
-    return salted_join(orders, active, "customer_id", hot, ["order_id"])
+        return orders.join(listings, "customer_id", how)
+    return salted_join(orders, listings, "customer_id", hot, ["order_id"], how)

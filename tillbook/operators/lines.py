@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY, exact_line_gross, price_or_null
+from tillbook.rules import DEFAULT_RULES
 
-PAID = "paid"
+PAID = DEFAULT_RULES.payment_status
 
 
 def filter_paid(orders: DataFrame, status: str = PAID) -> DataFrame:
@@ -45,9 +46,9 @@ def item_lines(orders: DataFrame, outer: bool = False) -> DataFrame:
     return flatten_struct(explode_items(orders, outer=outer))
 
 
-def valid_price(price: Column) -> Column:
+def valid_price(price: Column, allow_negative: bool = False) -> Column:
     p = price_or_null(price)
-    return p.isNotNull() & (p >= 0)
+    return p.isNotNull() if allow_negative else p.isNotNull() & (p >= 0)
 
 
 def rejected_price(price: Column) -> Column:
@@ -88,9 +89,9 @@ def add_line_gross(
     return lines.withColumn("line_gross", F.col(qty) * F.col(price))
 
 
-def valid_items(items: Column) -> Column:
+def valid_items(items: Column, allow_negative: bool = False) -> Column:
     """The valid elements of an items array, each with its position ``pos``; computed
-    in place, without exploding the record."""
+    in place, without exploding the record. ``allow_negative`` counts prices below zero as valid."""
     indexed = F.transform(
         items,
         lambda x, i: F.struct(
@@ -100,7 +101,7 @@ def valid_items(items: Column) -> Column:
             x["unit_price"].alias("unit_price"),
         ),
     )
-    return F.filter(indexed, lambda x: valid_price(x["unit_price"]))
+    return F.filter(indexed, lambda x: valid_price(x["unit_price"], allow_negative))
 
 
 def items_totals(items: Column) -> Column:

@@ -13,12 +13,15 @@ aggregate on ``order_id``; records are never exploded for this.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import exact_line_gross
 from tillbook.operators.dedup import keep_first
 from tillbook.operators.lines import filter_paid, items_totals, valid_items
+from tillbook.rules import DEFAULT_RULES, BusinessRules
 
 RECORD_ORDER = ("created_at", "source_file", "record_pos")
 GRAINS = ("line", "order")
@@ -47,13 +50,13 @@ WINNER_COLUMNS = [
 ]
 
 
-def line_candidates(orders: DataFrame) -> DataFrame:
+def line_candidates(orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per paid record, its first valid line with the full ordering key (``WINNER_COLUMNS``).
     A record without a valid line is kept with ``no_line`` set, which sorts it after
     every record that has one; filtering it out here instead would make Spark evaluate
     the array expression twice (once in the pushed-down filter)."""
-    line = F.get(valid_items(F.col("items")), 0)
-    per_record = filter_paid(orders).select(
+    line = F.get(valid_items(F.col("items"), not rules.exclude_negative_prices), 0)
+    per_record = filter_paid(orders, rules.payment_status).select(
         "order_id", "customer_id", "channel", *RECORD_ORDER, line.alias("line")
     )
     return per_record.select(
@@ -89,10 +92,11 @@ def winner_key(prefix: str = "") -> Column:
     )
 
 
-def winners_as_orders(winners: DataFrame) -> DataFrame:
-    """Winner lines as order rows: ``order_id, customer_id, channel, created_at,
-    items_sold, gross_revenue_eur, gross_exact``."""
+def winners_as_orders(winners: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Winner lines as order rows: the ``carried`` columns, then ``order_id, customer_id, channel,
+    created_at, items_sold, gross_revenue_eur, gross_exact``."""
     return winners.select(
+        *carried,
         "order_id",
         "customer_id",
         "channel",
@@ -103,24 +107,24 @@ def winners_as_orders(winners: DataFrame) -> DataFrame:
     )
 
 
-def line_grain_orders(orders: DataFrame) -> DataFrame:
+def line_grain_orders(orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per order id, its first valid line over all paid records.
 
     Columns ``order_id, customer_id, channel, created_at, items_sold, gross_revenue_eur,
     gross_exact``; ``items_sold`` is that line's qty and the gross its qty times price.
     """
-    return winners_as_orders(line_winners(line_candidates(orders)))
+    return winners_as_orders(line_winners(line_candidates(orders, rules)))
 
 
-def order_grain_orders(orders: DataFrame) -> DataFrame:
+def order_grain_orders(orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per order id, all valid lines of its first paid record; no row when that record
     has none (a later copy is never used instead)."""
-    per_record = filter_paid(orders).select(
+    per_record = filter_paid(orders, rules.payment_status).select(
         *RECORD_ORDER,
         "order_id",
         "customer_id",
         "channel",
-        items_totals(valid_items(F.col("items"))).alias("t"),
+        items_totals(valid_items(F.col("items"), not rules.exclude_negative_prices)).alias("t"),
     )
     first = first_records(per_record, ["customer_id", "channel", "created_at", "t"])
     return first.filter(F.col("t.n") > 0).select(
@@ -150,9 +154,11 @@ def first_paid_records(orders: DataFrame) -> DataFrame:
     )
 
 
-def deduplicated_orders(orders: DataFrame, grain: str = "line") -> DataFrame:
+def deduplicated_orders(
+    orders: DataFrame, grain: str = "line", rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
     if grain == "line":
-        return line_grain_orders(orders)
+        return line_grain_orders(orders, rules)
     if grain == "order":
-        return order_grain_orders(orders)
+        return order_grain_orders(orders, rules)
     raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")

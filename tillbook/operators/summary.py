@@ -19,18 +19,19 @@ from tillbook.functions.numbers import MONEY, round_money, times
 
 
 def city_channel_totals(
-    orders: DataFrame, listings: DataFrame, period: Sequence[str]
+    orders: DataFrame, listings: DataFrame, period: Sequence[str], keep_unlisted: bool = False
 ) -> DataFrame:
     """Unrounded totals.
 
     ``orders`` has ``order_id, customer_id, channel, items_sold, gross_exact,
     refunds_exact`` and the ``period`` columns; ``listings`` is
-    ``customer_id, city, listings``. Returns the period columns, ``city, channel,
+    ``customer_id, city, listings``; with ``keep_unlisted``, orders of customers missing there
+    count once, under a null city. Returns the period columns, ``city, channel,
     orders_count, unique_customers, items_sold, gross_exact, refunds_exact``.
     """
     period = list(period)
     per_customer = (
-        orders.filter(F.col("customer_id").isNotNull())
+        (orders if keep_unlisted else orders.filter(F.col("customer_id").isNotNull()))
         .groupBy("customer_id", *period, "channel")
         .agg(
             F.count("order_id").alias("n_orders"),
@@ -39,13 +40,13 @@ def city_channel_totals(
             F.sum("refunds_exact").alias("refunds"),
         )
     )
-    weight = F.col("listings")
+    weight = F.coalesce(F.col("listings"), F.lit(1))
     return (
-        per_customer.join(listings, "customer_id", "inner")
+        per_customer.join(listings, "customer_id", "left" if keep_unlisted else "inner")
         .groupBy(*period, "city", "channel")
         .agg(
             F.sum("n_orders").alias("orders_count"),
-            F.count(F.lit(1)).alias("unique_customers"),
+            F.count("customer_id").alias("unique_customers"),
             F.sum(F.col("items") * weight).alias("items_sold"),
             F.sum(times(F.col("gross"), weight)).alias("gross_exact"),
             F.sum(times(F.col("refunds"), weight)).alias("refunds_exact"),

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_key
-from tillbook.functions.numbers import money_text
+from tillbook.functions.numbers import money_text, plain_text
 from tillbook.functions.text import csv_field, csv_line
 from tillbook.operators.numbering import number_rows
-from tillbook.plans.sales import daily_city_sales, rejected_items
+from tillbook.plans.sales import daily_city_sales, rejects_in_order
 from tillbook.schemas import REJECT_COLUMNS, SUMMARY_COLUMNS
 from tillbook.sources.tables import SalesTables
 
@@ -41,8 +41,9 @@ def summary_line(sep: str = SUMMARY_SEP, scale: int = 2) -> Column:
 
 
 def reject_line(sep: str = REJECT_SEP) -> Column:
-    """One rejected line as text; prices in their shortest form that reads back the same."""
-    return csv_line([csv_field(F.col(c), sep) for c in REJECT_COLUMNS], sep)
+    """One rejected line as text; prices unrounded, in plain digits."""
+    text = {"item_unit_price": plain_text(F.col("item_unit_price"))}
+    return csv_line([csv_field(text.get(c, F.col(c)), sep) for c in REJECT_COLUMNS], sep)
 
 
 def _sort_keys() -> list[Column]:
@@ -78,7 +79,7 @@ def all_file_lines(summary: DataFrame, sep: str = SUMMARY_SEP, scale: int = 2) -
 
 def reject_file_lines(rejects: DataFrame) -> DataFrame:
     """``line_no, line`` of the rejects file: the header, then one line per rejected line
-    numbered in parallel (the rejects grow with the input)."""
+    in the order given, numbered in parallel (the rejects grow with the input)."""
     body = number_rows(rejects.select(reject_line().alias("line")), "line_no", start=2)
     header = rejects.sparkSession.createDataFrame([(1, REJECT_HEADER)], "line_no bigint, line string")
     return header.unionByName(body.select("line_no", "line")).select(
@@ -95,4 +96,4 @@ def summary_export_all(tables: SalesTables) -> DataFrame:
 
 
 def rejects_export(tables: SalesTables) -> DataFrame:
-    return reject_file_lines(rejected_items(tables))
+    return reject_file_lines(rejects_in_order(tables.orders))

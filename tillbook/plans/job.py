@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_date
-from tillbook.operators.customers import active_customers, listing_counts
+from tillbook.operators.customers import counted_customers, listing_counts
 from tillbook.operators.joins import hot_keys, join_customers, join_refunds
 from tillbook.operators.lines import null_price, rejected_price, valid_price
 from tillbook.operators.orders import deduplicated_orders
@@ -25,8 +25,9 @@ from tillbook.operators.ordering import sort_rows
 from tillbook.operators.refunds import refund_totals
 from tillbook.operators.summary import city_channel_totals, finish_money
 from tillbook.plans.exports import all_file_lines, daily_file_lines
-from tillbook.plans.sales import paid_lines
-from tillbook.schemas import ORDERS_CLEAN_COLUMNS, REJECT_COLUMNS, SUMMARY_COLUMNS
+from tillbook.plans.sales import rejects_in_order
+from tillbook.rules import DEFAULT_RULES, BusinessRules
+from tillbook.schemas import ORDERS_CLEAN_COLUMNS, SUMMARY_COLUMNS
 from tillbook.session import cut_lineage
 from tillbook.sinks.files import write_daily_lines, write_rejects, write_single_text, write_table
 from tillbook.sources.files import read_csv_text, read_daily_orders
@@ -93,11 +94,12 @@ class JobResult:
     unparsed_order_dates: int
 
 
-def line_stage_counts(orders: DataFrame) -> dict[str, int]:
+def line_stage_counts(orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> dict[str, int]:
     """Counts of the first stages in one aggregate pass over the records, counting lines
     inside each record's array instead of exploding it."""
     items = F.col("items")
-    paid = F.coalesce(F.col("payment_status") == F.lit("paid"), F.lit(False))
+    negative_valid = not rules.exclude_negative_prices
+    paid = F.coalesce(F.col("payment_status") == F.lit(rules.payment_status), F.lit(False))
 
     def lines(pred=None):
         arr = items if pred is None else F.filter(items, pred)
@@ -107,35 +109,40 @@ def line_stage_counts(orders: DataFrame) -> dict[str, int]:
         F.count(F.lit(1)).alias("records"),
         F.count_if(paid).alias("paid"),
         lines().alias("lines"),
-        lines(lambda x: valid_price(x["unit_price"])).alias("valid"),
-        lines(lambda x: F.coalesce(rejected_price(x["unit_price"]), F.lit(False))).alias("rejected"),
+        lines(lambda x: valid_price(x["unit_price"], negative_valid)).alias("valid"),
+        lines(
+            lambda x: F.coalesce(rejected_price(x["unit_price"]), F.lit(False)) & F.lit(not negative_valid)
+        ).alias("rejected"),
         lines(lambda x: null_price(x["unit_price"])).alias("null_price"),
     ).first()
     return {k: int(row[k] or 0) for k in row.asDict()}
 
 
-def run_sales_job(tables: SalesTables, outputs: JobOutputs, grain: str = "line") -> JobResult:
-    """Run the job end to end; see ``JobResult``.
+def run_sales_job(
+    tables: SalesTables, outputs: JobOutputs, grain: str = "line", rules: BusinessRules = DEFAULT_RULES
+) -> JobResult:
+    """Run the job end to end under the given business rules; see ``JobResult``.
 
     Counts of written outputs are read back from the written tables (file metadata and
     one column), so the pipeline itself runs once."""
     spark = tables.spark
     orders = tables.orders
-    counts = line_stage_counts(orders)
-    price = F.col("item_unit_price")
-    write_rejects(paid_lines(orders).filter(rejected_price(price)).select(*REJECT_COLUMNS), outputs.rejects)
+    counts = line_stage_counts(orders, rules)
+    write_rejects(rejects_in_order(orders, rules), outputs.rejects)
 
     deduped = cut_lineage(
-        join_refunds(deduplicated_orders(orders, grain), refund_totals(tables.refunds)).withColumn(
+        join_refunds(deduplicated_orders(orders, grain, rules), refund_totals(tables.refunds)).withColumn(
             "order_date", order_date(F.col("created_at"))
         )
     )
-    active = active_customers(tables.customers)
+    listings = counted_customers(tables.customers, rules)
+    keep_unlisted = not rules.exclude_inactive_customers
     hot = hot_keys(deduped.select("customer_id"), "customer_id")
-    write_table(join_customers(deduped, active, hot).select(*ORDERS_CLEAN_COLUMNS), outputs.orders_clean)
+    clean_orders = join_customers(deduped, listings, hot, keep_unlisted)
+    write_table(clean_orders.select(*ORDERS_CLEAN_COLUMNS), outputs.orders_clean)
 
     summary = sort_rows(
-        finish_money(city_channel_totals(deduped, listing_counts(active), ["order_date"]))
+        finish_money(city_channel_totals(deduped, listing_counts(listings), ["order_date"], keep_unlisted))
         .withColumnRenamed("order_date", "date")
         .select(*SUMMARY_COLUMNS),
         ["date", "city", "channel"],

@@ -18,9 +18,11 @@ from tillbook.plans import (
     incremental,
     job,
     models,
+    products,
     quality,
     records,
     sales,
+    scenarios,
     summaries,
 )
 from tillbook.session import work_dir
@@ -309,6 +311,29 @@ def order_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.order_feed_quarantine(_tables(spark, tables_dir))
 
 
+# Products, repeated listings and what-if runs.
+
+
+def summary_by_sku_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily units and revenue per product and city."""
+    return products.summary_by_sku_city(_tables(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together, and how much more often than by chance."""
+    return products.product_pairs(_tables(spark, tables_dir))
+
+
+def orders_clean_customer_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """orders_clean with each customer taken from their first listing only."""
+    return sales.orders_clean_first_listing(_tables(spark, tables_dir))
+
+
+def business_rule_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period's sales under every setting of the business rules."""
+    return scenarios.business_rule_scenarios(_tables(spark, tables_dir))
+
+
 # Incremental runs.
 
 DAY_RANGE = ("2025-03-10", "2025-03-16")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_key
+from tillbook.functions.numbers import plain_text
 
 # CSV options giving conventional quoting: a field is quoted only when it holds the
 # separator, a quote or a line break; quotes are doubled; null and empty are empty;
@@ -58,9 +59,10 @@ def write_table(
 def write_rejects(rejects: DataFrame, path: str, single_file: bool = False) -> None:
     """Rejected lines as comma-separated UTF-8 CSV with a header, replacing earlier
     output. Part files are written in parallel, each with the header, as Spark's CSV
-    reader expects; ``single_file`` funnels them into one (for small outputs only).
+    reader expects; prices are unrounded, in plain digits. ``single_file`` funnels them into one (for small outputs only).
     With no rejects the output is one header-only file."""
-    out = rejects.coalesce(1) if single_file else rejects
+    out = rejects.withColumn("item_unit_price", plain_text(F.col("item_unit_price")))
+    out = out.coalesce(1) if single_file else out
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", ",").csv(path)
 
 

@@ -49,6 +49,11 @@ class SalesTables:
     def refunds(self) -> DataFrame:
         return self._read("refund_records")
 
+    @cached_property
+    def customer_listings(self) -> DataFrame:
+        """The lines of the dated customer list files, with their file and position."""
+        return self._read("customer_listings")
+
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "SalesTables":
         """Tables from DataFrames: ``orders=``, ``customers=``, ``refunds=``, ``feed=``."""
