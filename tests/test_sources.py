@@ -40,9 +40,21 @@ def test_daily_orders_positions_and_day_range(spark, scratch):
     ]
 
 
-def test_unreadable_order_file_fails_naming_it(spark, scratch):
+@pytest.mark.parametrize(
+    "text",
+    [
+        '[{"order_id": "O1"}',
+        '[{"order_id": "O1"}] [{"order_id": "O2"}]',
+        '{"order_id": "O1"}',
+        '[{"order_id": "O1", "items": [{"qty": "two", "sku": "S", "unit_price": 1.0}]}]',
+        " ",
+    ],
+    ids=["cut off", "second array", "no array", "text quantity", "blank"],
+)
+def test_unreadable_order_file_fails_naming_it(spark, scratch, text):
+    # deliberately broken file contents, made up for the test
     os.makedirs(f"{scratch}/orders")
     with open(f"{scratch}/orders/orders_2025-03-01.json", "w", encoding="utf-8") as f:
-        f.write('[{"order_id": "O1"}')
+        f.write(text)
     with pytest.raises(Exception, match="orders_2025-03-01.json"):
         read_daily_orders(spark, f"{scratch}/orders").collect()

@@ -20,6 +20,16 @@ from tillbook.functions.dates import file_date
 from tillbook.schemas import ORDER
 
 
+# A daily file inside an object; ``unread`` takes the text when any part of it does not fit.
+_ORDER_FILE = T.StructType(
+    [
+        T.StructField("orders", T.ArrayType(ORDER)),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("unread", T.StringType()),
+    ]
+)
+
+
 def _check_any(df: DataFrame, what: str, path: str) -> None:
     if df.isEmpty():
         raise FileNotFoundError(f"no {what} found at {path}")
@@ -69,8 +79,9 @@ def read_daily_orders(
 ) -> DataFrame:
     """Order records of the daily files in ``orders_dir`` (sub-folders included) whose
     day lies in [first_day, last_day]; missing days are simply absent. Columns of
-    ``schemas.ORDER_RECORD``. Fails naming the folder when no file matches, and
-    naming the file when one is not a JSON array of orders."""
+    ``schemas.ORDER_RECORD``. Fails naming the folder when no file matches, and naming the
+    file when it holds anything but one JSON array of orders, or a value that does not fit
+    its column. Files of zero bytes count as absent."""
     try:
         files = (
             spark.read.option("pathGlobFilter", pattern)
@@ -86,12 +97,15 @@ def read_daily_orders(
     if last_day is not None:
         files = files.filter(day <= F.lit(str(last_day)).cast("date"))
     _check_any(files.select("source_file"), "order files", orders_dir)
-    parsed = F.from_json("value", T.ArrayType(ORDER))
-    checked = F.when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unreadable order file "), F.col("source_file"))),
-    ).otherwise(parsed)
-    return files.select("source_file", F.posexplode(checked).alias("record_pos", "r")).select(
+    # The parser ignores what follows the first value, so the text is read as a field with another
+    # one after it: text after the array then breaks the object.
+    whole = F.concat(F.lit('{"orders":'), F.col("value"), F.lit(',"complete":true}'))
+    parsed = files.select("source_file", F.from_json(whole, _ORDER_FILE, {"columnNameOfCorruptRecord": "unread"}).alias("file"))
+    readable = F.col("file.unread").isNull() & F.col("file.complete") & F.col("file.orders").isNotNull()
+    checked = F.when(readable, F.col("file.orders")).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable order file "), F.col("source_file")))
+    )
+    return parsed.select("source_file", F.posexplode(checked).alias("record_pos", "r")).select(
         *[F.col("r")[f.name].alias(f.name) for f in ORDER.fields],
         "source_file",
         F.col("record_pos").cast("bigint").alias("record_pos"),
