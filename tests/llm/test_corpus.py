@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,7 @@ from tillbook.llm import (
     toxicity,
 )
 from tillbook.llm.components import connected_components
+from tillbook.llm.piece_encoder import PieceEncoder
 from tillbook.llm.queries import tokenizer_file
 from tillbook.session import work_dir
 
@@ -158,6 +160,18 @@ def test_token_shards_round_trip(spark, docs, no_docs):
         assert by_id(token_shards.read_token_shards(spark, path), "start", "n_tokens", "ids_crc32") == expected
 
 
+def test_token_ids_of_texts_that_quote_control_strings():
+    # made-up texts
+    texts = ["a word", "ends <|endoftext|> and goes on", None, "<|endoftext|><|endoftext|>", "a <|endoftext> b", "a word"]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = PieceEncoder(tokenizer.to_str())
+    for some in (texts[3:4], texts, [*texts, "\U0001f600"]):
+        want = [tokenizer.encode(x or "", add_special_tokens=False).ids for x in some]
+        ids, counts = encoder.encode(pa.array(some, pa.string()))
+        assert counts.tolist() == [len(x) for x in want]
+        assert ids.tolist() == sum(want, [])
+
+
 def test_conversations_round_trip(spark):
     # made-up turns, some of which look like the template's own markup
     rows = [

@@ -3,7 +3,9 @@
 Such a tokenizer first splits a text into pieces (a word with the space before it, a
 number, punctuation, white space) and encodes each piece on its own. Pieces repeat, so
 each batch is split with vectorised character classes, and the tokenizer only sees pieces
-that it hasn't met before. The ids are those of encoding the whole text at once.
+that it hasn't met before. Texts that quote one of the tokenizer's added tokens, such as a
+control string, go to the tokenizer whole, since it looks for these before it splits. The
+ids are those of encoding the whole text at once.
 """
 
 from __future__ import annotations
@@ -32,11 +34,11 @@ def _character_kinds() -> np.ndarray:
 
 
 class PieceEncoder:
-    """``settings``: the tokenizer's JSON. Control strings within a text count as plain text."""
+    """``settings``: the tokenizer's JSON."""
 
     def __init__(self, settings: str):
         self.tokenizer = Tokenizer.from_str(settings)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = _character_kinds()
         self.codes = mix(np.arange(1, (1 << 16) + 1, dtype=U64))
         self.keys = np.zeros(0, U64)
@@ -46,6 +48,19 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text. Null counts as empty."""
         strings = [x or "" for x in texts.to_pylist()]
+        quoting = [k for k, x in enumerate(strings) if any(token in x for token in self.added)]
+        if not quoting:
+            return self._encode_pieces(strings)
+        whole = self.tokenizer.encode_batch([strings[k] for k in quoting], add_special_tokens=False)
+        for k in quoting:
+            strings[k] = ""
+        ids, counts = self._encode_pieces(strings)
+        sizes = [len(e.ids) for e in whole]
+        ids = np.insert(ids, np.repeat(np.cumsum(counts)[quoting], sizes), np.concatenate([e.ids for e in whole]))
+        counts[quoting] = sizes
+        return ids, counts
+
+    def _encode_pieces(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(x) for x in strings], np.int64)
         joined = "".join(strings)
         chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
