@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -127,6 +128,20 @@ def test_near_duplicates_of_one_large_group(spark, monkeypatch):
     assert by_id(found, "n_shingles", "component_id") == want
 
 
+def test_sketches_keep_pairs_at_the_threshold():
+    """The exact chance that a pair at the least similarity differs in too many sketch bits."""
+    samples, bits = near_duplicates.BANDS * near_duplicates.ROWS, near_duplicates.SKETCH_BITS
+    may_link = near_duplicates._may_link(near_duplicates.SIMILARITY, samples)
+    odd, lost = np.eye(1, bits + 1)[0], 0.0  # how many bits differ after some differing samples
+    for n in range(samples + 1):
+        chance = math.comb(samples, n) * (1 - near_duplicates.SIMILARITY) ** n * near_duplicates.SIMILARITY ** (samples - n)
+        lost += chance * odd[~may_link].sum()
+        for _ in range(2):  # each differing sample flips a bit in either sketch
+            more, fewer = odd * (bits - np.arange(bits + 1)) / bits, odd * np.arange(bits + 1) / bits
+            odd = np.append(0, more[:-1]) + np.append(fewer[1:], 0)
+    assert lost < 1e-6
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(7, 7), (100, 90), (90, 95), (100, 90)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))

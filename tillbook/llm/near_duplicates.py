@@ -13,8 +13,9 @@
    compared with members inside, picked by hash. This joins the parts of large groups.
 5. Buckets that hold several components even then are searched for all links that remain
    *between* components, in blocks (see ``bucket_links``): first by odd sketch, then members
-   whose sketches allow a link on their full sets. So no link between the classes of a
-   bucket is lost, and no table of pairs is made.
+   whose sketches allow a link on their full sets. No table of pairs is made, and a link is
+   only missed if its sketches differ far more than usual: with probability 5e-7 at
+   similarity 0.8, and less the more similar the two are.
 6. Components are the connected classes.
 
 With 32 bands of 5 samples, two documents at similarity 0.8 share no bucket with
@@ -39,8 +40,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 512
-#: How far a sketch estimate may fall short of the truth: over four standard deviations.
-MARGIN = 0.15
+#: How far a sketch estimate may fall short of the truth: over five standard deviations.
+MARGIN = 0.2
 #: Partners per class that are confirmed on full sets, the most similar first.
 PARTNERS = 3
 
