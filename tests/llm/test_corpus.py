@@ -266,6 +266,17 @@ def test_toxicity_on_unseen_documents(spark, no_docs):
     assert toxicity.tag_toxicity(no_docs, field).count() == 0
 
 
+def test_toxicity_training_keeps_rare_toxic_documents(spark, monkeypatch):
+    frame = spark.range(9000).selectExpr("id as doc_id", "repeat('word ', 20) as text", "int(id % 200 = 0) as toxic")
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, **more: seen.append((len(texts), toxic.sum(), more)))
+    toxicity.train_on_labels(frame.drop("toxic"), frame.drop("text"))
+    assert seen[0][1] == 45
+    assert seen[0][2]["clean_weight"] == pytest.approx(8955 / toxicity.TRAIN_CLEAN)
+    toxicity.train_on_labels(frame.drop("toxic"), frame.drop("text"), n_toxic=40, n_clean=60, mean_bytes=50)
+    assert seen[1][:2] == (50, 20)  # texts of 100 bytes: half as many fit
+
+
 def test_source_mix(spark, no_docs):
     rng = random.Random(9)
     rows = [(k, "w " * rng.randint(0, 90), rng.choice(["a", "a", "a", "a", "b", "c", None])) for k in range(3000)]

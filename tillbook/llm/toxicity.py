@@ -8,8 +8,10 @@ marginals then give every token of a text a probability. Spans are tokens at 0.5
 and their weight in a text, calibrated on documents that the field did not see, gives the
 document's score.
 
-Training runs on a bounded sample of labelled documents (``TRAIN_DOCUMENTS``); scoring
-covers every word of every text.
+Training runs on a bounded sample of labelled documents, drawn from toxic and clean ones
+separately (``TRAIN_TOXIC``, ``TRAIN_CLEAN``), so that rare toxic ones aren't lost in it.
+Clean documents then count by how many they stand for. Scoring covers every word of every
+text.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.tables import stored
 from tillbook.llm.words import ALNUM, U64, Words, find_words, slices
 
-TRAIN_DOCUMENTS = 6_000
+TRAIN_TOXIC, TRAIN_CLEAN = 1_500, 5_500
+#: Bytes of text collected for training: at most so many for each document of these bounds.
+TRAIN_BYTES = 4096
 THRESHOLD = 0.7
 FEATURE_BITS = 18
 #: A token's features: the word, and its first bytes. Shorter words repeat the first feature.
@@ -113,7 +118,7 @@ def _summary(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(toxic)), np.log(toxic + 0.02), length], axis=1)
 
 
-def _token_labels(features: np.ndarray, words: Words, toxic: np.ndarray) -> np.ndarray:
+def _token_labels(features: np.ndarray, words: Words, toxic: np.ndarray, clean_weight: float) -> np.ndarray:
     """Tokens of toxic texts with a feature that marks toxic texts beyond chance."""
     rate = max(toxic.mean(), 1e-6)
     owners = words.owners()
@@ -125,19 +130,20 @@ def _token_labels(features: np.ndarray, words: Words, toxic: np.ndarray) -> np.n
         all_ = np.bincount(feature, minlength=1 << FEATURE_BITS)
         with np.errstate(divide="ignore", invalid="ignore"):
             surprise = hits * np.log(hits / (all_ * rate))
-        strong = (hits >= 4) & (hits > 0.75 * all_) & (surprise > 7.5)
+        strong = (hits >= 4) & (hits > 0.75 * (hits + clean_weight * (all_ - hits))) & (surprise > 7.5)
         marked |= strong[row]
     return marked & toxic[owners].astype(bool)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 20) -> ToxicField:
+def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 20, clean_weight: float = 1.0) -> ToxicField:
     """Fit the field on two thirds of the texts and its calibration on the rest. Without both
-    toxic and clean texts, all scores are low."""
+    toxic and clean texts, all scores are low. ``clean_weight``: how many clean texts each one
+    stands for, if toxic texts are overrepresented."""
     field = ToxicField(np.zeros(1 << FEATURE_BITS, np.float32), np.log([[0.98, 0.02], [0.5, 0.5]]))
     fit = np.arange(len(texts)) % 3 != 0
     words = find_words(texts.filter(pa.array(fit)), ALNUM)
     features = _features(words)
-    labels = _token_labels(features, words, toxic[fit]) if fit.any() else np.zeros(0, bool)
+    labels = _token_labels(features, words, toxic[fit], clean_weight) if fit.any() else np.zeros(0, bool)
     if labels.any():
         follows = np.zeros(len(labels), bool)
         table, real = _chains(words.bounds)
@@ -154,13 +160,14 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 20) -> ToxicField:
             field.weights += (1.0 * slope / np.sqrt(size)).astype(np.float32)
     held = find_words(texts.filter(pa.array(~fit)), ALNUM)
     x = _summary(field.marginals(_features(held), held.bounds), held.bounds)
-    field.calibration = _logistic(x, toxic[~fit])
+    weight = np.where(toxic[~fit] > 0, 1.0, clean_weight)
+    field.calibration = _logistic(x, toxic[~fit], weight)
     if field.calibration[2] > 0:  # length alone never makes a text toxic
-        field.calibration = np.append(_logistic(x[:, :2], toxic[~fit]), 0.0)
+        field.calibration = np.append(_logistic(x[:, :2], toxic[~fit], weight), 0.0)
     return field
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton's method, with steps of bounded length."""
     w = np.zeros(x.shape[1])
     w[0] = -3.0
@@ -168,22 +175,39 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     if len(y) and 0 < y.sum() < len(y):
         for _ in range(100):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            curve = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
-            step = np.linalg.solve(curve, x.T @ (y - p) - penalty * (w - start))
+            curve = (x * (weight * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
+            step = np.linalg.solve(curve, x.T @ (weight * (y - p)) - penalty * (w - start))
             w += step / max(1.0, np.abs(step).max())
     return w
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> ToxicField:
-    """Train on at most ``limit`` documents of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1)
-    covers, chosen by a hash of their ids."""
-    chosen = (
-        labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(limit)
-    )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+def train_on_labels(
+    docs: DataFrame, labels: DataFrame, n_toxic: int = TRAIN_TOXIC, n_clean: int = TRAIN_CLEAN, mean_bytes: int = TRAIN_BYTES
+) -> ToxicField:
+    """Train on documents of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers: at most
+    ``n_toxic`` toxic and ``n_clean`` clean ones, chosen by a hash of their ids. Their texts hold at
+    most ``mean_bytes`` times these numbers of bytes; a document that doesn't fit is passed over."""
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = {row["toxic"]: row["n"] for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    toxic, clean = (labels.where(F.col("toxic") == k).orderBy(*order).limit(n) for k, n in ((1, n_toxic), (0, n_clean)))
+    chosen = F.broadcast(toxic.union(clean))
+    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "toxicity-sample")
+    room, left_out = {1: n_toxic * mean_bytes, 0: n_clean * mean_bytes}, []
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    for doc_id, label, n in sample.select("doc_id", "toxic", size).orderBy(*order).collect():
+        if n <= room[label]:
+            room[label] -= n
+        else:
+            left_out.append(doc_id)
+    rows = sample.where(~F.col("doc_id").isin(left_out)).toArrow().sort_by("doc_id")
     texts = rows.column("text").combine_chunks()
     texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks or [pa.array([], pa.string())])
-    return train(texts, rows.column("toxic").to_numpy().astype(float))
+    is_toxic = rows.column("toxic").to_numpy().astype(float)
+    hits = is_toxic.sum()
+    both = 0 < hits < len(is_toxic)
+    clean_weight = known[0] / (len(is_toxic) - hits) * hits / known[1] if both else 1.0
+    return train(texts, is_toxic, clean_weight=clean_weight)
 
 
 def tag_toxicity(docs: DataFrame, field: ToxicField) -> DataFrame:
