@@ -277,6 +277,26 @@ def test_toxicity_training_keeps_rare_toxic_documents(spark, monkeypatch):
     assert seen[1][:2] == (50, 20)  # texts of 100 bytes: half as many fit
 
 
+def test_toxic_marginals_depend_on_the_whole_text():
+    rng = np.random.default_rng(4)
+    field = toxicity.ToxicField(rng.normal(0, 1, 50), np.log([[0.9, 0.1], [0.05, 0.95]]))
+    sizes = [0, 1, toxicity.CHAIN, 300, 5, 2 * toxicity.CHAIN + 1, 0]
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    features = rng.integers(0, 50, (2, bounds[-1]))
+    want = []
+    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+        odds = np.exp(field.weights[features[:, start:end]].sum(axis=0))
+        steps = [np.exp(field.moves) * [1, x] for x in odds]
+        ahead, back = [np.array([1.0, 0.0])], [np.ones(2)]
+        for step in steps:
+            ahead.append(ahead[-1] @ step / (ahead[-1] @ step).sum())
+        for step in reversed(steps):
+            back.append(step @ back[-1] / (step @ back[-1]).sum())
+        both = [a * b for a, b in zip(ahead[1:], back[-2::-1], strict=True)]
+        want += [x[1] / x.sum() for x in both]
+    assert field.marginals(features, bounds) == pytest.approx(np.array(want), abs=1e-6)
+
+
 def test_source_mix(spark, no_docs):
     rng = random.Random(9)
     rows = [(k, "w " * rng.randint(0, 90), rng.choice(["a", "a", "a", "a", "b", "c", None])) for k in range(3000)]

@@ -35,7 +35,8 @@ THRESHOLD = 0.7
 FEATURE_BITS = 18
 #: A token's features: the word, and its first bytes. Shorter words repeat the first feature.
 PREFIXES = (None, 4, 6, 8)
-#: A document is tagged in chains of so many tokens.
+#: A document is worked through in chains of so many tokens, side by side. What each chain
+#: passes on to its neighbours is found first, so the cuts don't show in the result.
 CHAIN = 64
 RESULTS = ("score", "toxic_spans")
 
@@ -45,8 +46,9 @@ def _features(words: Words) -> np.ndarray:
     return np.stack([(words.hashes(p) >> U64(64 - FEATURE_BITS)).astype(np.int32) for p in PREFIXES])
 
 
-def _chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each text into chains: a (step, chain) table of token numbers, and which are real."""
+def _chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each text into chains: a (step, chain) table of token numbers, which are real, each
+    column's place among all chains in the order of the texts, and the number of chains of each text."""
     counts = np.diff(bounds)
     n = -(-counts // CHAIN)
     k = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -55,7 +57,25 @@ def _chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-size, kind="stable")  # similar lengths together
     steps = np.arange(CHAIN)[:, None]
     real = steps < size[order]
-    return np.where(real, first[order] + steps, 0), real
+    return np.where(real, first[order] + steps, 0), real, order, n
+
+
+def _entering(through: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What reaches each chain from its text's other chains: the probability of the toxic state
+    before it, and the weights of both states after it. ``through[i, j]``: of leaving a chain in
+    state j when it is entered from state i."""
+    first = np.cumsum(counts) - counts
+    ahead, back = np.zeros(through.shape[2]), np.ones(through.shape[1:])
+    longest = counts.max(initial=0)
+    for k in range(1, longest):
+        at = first[counts > k] + k
+        clean, toxic = (1 - ahead[at - 1]) * through[0, :, at - 1].T + ahead[at - 1] * through[1, :, at - 1].T
+        ahead[at] = toxic / (toxic + clean)
+    for k in reversed(range(1, longest)):
+        at = first[counts > k] + k
+        before = through[:, 0, at] * back[0, at] + through[:, 1, at] * back[1, at]
+        back[:, at - 1] = before / before.sum(axis=0)
+    return ahead, back
 
 
 @dataclass
@@ -69,28 +89,50 @@ class ToxicField:
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each token's probability of being toxic."""
         out = np.zeros(features.shape[1], np.float32)
-        table, real = _chains(bounds)
+        table, real, order, counts = _chains(bounds)
         emission = sum(self.weights[row] for row in features)
         wide = 8192  # chains at a time
-        for c in range(0, table.shape[1], wide):
-            at, ok = table[:, c : c + wide], real[:, c : c + wide]
-            steps = int(ok.sum(axis=0).max())
-            odds = np.exp(np.clip(emission[at[:steps]], -30, 30))
-            odds[~ok[:steps]] = 1
-            out[at[:steps][ok[:steps]]] = self._pass(odds, ok[:steps])[ok[:steps]]
+
+        def blocks() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+            for c in range(0, table.shape[1], wide):
+                at, ok = table[:, c : c + wide], real[:, c : c + wide]
+                steps = int(ok.sum(axis=0).max())
+                odds = np.exp(np.clip(emission[at[:steps]], -30, 30))
+                odds[~ok[:steps]] = 1
+                yield order[c : c + wide], at[:steps], ok[:steps], odds
+
+        through = np.ones((2, 2, table.shape[1]))
+        if counts.max(initial=0) > 1:
+            for chains, _, ok, odds in blocks():
+                through[:, :, chains] = self._through(odds, ok)
+        ahead, back = _entering(through, counts)
+        for chains, at, ok, odds in blocks():
+            out[at[ok]] = self._pass(odds, ok, ahead[chains], back[:, chains])[ok]
+        return out
+
+    def _through(self, odds: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """The weight of leaving each chain in state j when it is entered from state i."""
+        move = np.exp(self.moves)
+        out = np.repeat(np.eye(2)[:, :, None], odds.shape[1], axis=2)
+        for now, ok in zip(odds, real, strict=True):
+            clean = out[:, 0] * move[0, 0] + out[:, 1] * move[1, 0]
+            toxic = (out[:, 0] * move[0, 1] + out[:, 1] * move[1, 1]) * now
+            new = np.stack([clean, toxic], axis=1)
+            out = np.where(ok, new / new.sum(axis=(0, 1)), out)
         return out
 
-    def _pass(self, odds: np.ndarray, real: np.ndarray) -> np.ndarray:
+    def _pass(self, odds: np.ndarray, real: np.ndarray, now: np.ndarray, back: np.ndarray) -> np.ndarray:
+        """Marginals of chains, given the probability of the toxic state before each (``now``) and
+        the weights of both states after it (``back``)."""
         move = np.exp(self.moves)
         steps, n = odds.shape
         ahead = np.empty((steps, n))  # probability of the toxic state, given the tokens up to here
-        now = np.zeros(n)
         for t in range(steps):
             toxic = ((1 - now) * move[0, 1] + now * move[1, 1]) * odds[t]
             clean = (1 - now) * move[0, 0] + now * move[1, 0]
             now = toxic / (toxic + clean)
             ahead[t] = now
-        back0, back1 = np.ones(n), np.ones(n)
+        back0, back1 = back
         out = np.empty((steps, n))
         for t in reversed(range(steps)):
             toxic, clean = ahead[t] * back1, (1 - ahead[t]) * back0
@@ -145,9 +187,8 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 20, clean_weight: fl
     features = _features(words)
     labels = _token_labels(features, words, toxic[fit], clean_weight) if fit.any() else np.zeros(0, bool)
     if labels.any():
-        follows = np.zeros(len(labels), bool)
-        table, real = _chains(words.bounds)
-        follows[table[1:][real[1:]]] = True
+        follows = np.ones(len(labels), bool)
+        follows[words.bounds[:-1][words.counts() > 0]] = False
         before = np.where(follows, np.roll(labels, 1), False)
         seen = np.array([[(before == i)[labels == j].sum() for j in (0, 1)] for i in (0, 1)], float)
         field.moves = np.log((seen + 1) / (seen + 1).sum(axis=1, keepdims=True))
