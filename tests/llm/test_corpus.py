@@ -320,3 +320,14 @@ def test_source_mix(spark, no_docs):
         assert abs(taken - target) <= 90
     assert mixed.exceptAll(source_mix.mix_sources(frame.repartition(7))).count() == 0
     assert source_mix.mix_sources(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("weight", [5, 0.1])
+def test_source_mix_ranks_no_source_that_whole_copies_fill(spark, monkeypatch, weight):
+    tables = {}
+    stored = source_mix.stored
+    monkeypatch.setattr(source_mix, "stored", lambda df, purpose: tables.setdefault(purpose, stored(df, purpose)))
+    frame = spark.range(500).selectExpr("id as doc_id", "repeat('w ', int(id % 90)) as text", "'a' as source")
+    mixed = source_mix.mix_sources(frame, weights=[weight])
+    assert mixed.where("taken != size").count() == 0
+    assert tables["mix-bins"].count() == 0

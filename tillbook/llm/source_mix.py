@@ -8,7 +8,8 @@ inclusion odds, and taken in this order until the source's words are full. So th
 of words is fixed, and the chance of each document follows its share.
 
 The cut in the order is found from sums over ``BINS`` ranges of rank, and then within the one
-range it falls into. No task ever holds a whole source.
+range it falls into. Sources whose certain copies meet the target need no cut and aren't
+ranked. So no task ever holds a whole source.
 """
 
 from __future__ import annotations
@@ -84,13 +85,17 @@ def mix_sources(
     # 53 random bits from the document's id, strictly between 0 and 1
     random = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    certain = F.least(F.floor("share"), F.lit(max_repeats)).cast("long")
+    # within half a word of whole copies, these are all there is to take
+    whole = F.round("share")
+    is_whole = F.abs(F.col("target") - whole * F.col("source_size")) < 0.5
+    certain = F.least(F.when(is_whole, whole).otherwise(F.floor("share")), F.lit(max_repeats)).cast("long")
     chance = F.greatest(F.col("share") - F.col("certain"), F.lit(1e-12)) * document_weight
     odds = (F.col("random") / (1 - F.col("random"))) / (F.col("chance") / (1 - F.col("chance")))
     ranked = (
         sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .drop("of")
         .withColumn("share", share)
+        .withColumn("is_whole", is_whole)
         .withColumn("certain", certain)
         .withColumn("random", random)
         .withColumn("chance", chance)
@@ -99,7 +104,8 @@ def mix_sources(
         .withColumn("bin", F.least(F.floor(F.col("rank") * BINS), F.lit(BINS - 1)).cast("int"))
     )
     wanted = F.col("target") - F.col("certain") * F.col("source_size")
-    open_ = ranked.where((F.col("size") > 0) & (F.col("certain") < max_repeats))
+    closed = F.col("is_whole") | (F.col("certain") >= max_repeats)
+    open_ = ranked.where((F.col("size") > 0) & ~closed)
     up_to = Window.partitionBy("source").orderBy("bin")
     bins = (
         open_.groupBy("source", "bin")
@@ -127,7 +133,7 @@ def mix_sources(
         ),
         "mix-cuts",
     )
-    extra = F.when(F.col("certain") >= max_repeats, 0).when(F.col("rank") <= F.coalesce("last", F.lit(1.0)), 1).otherwise(0)
+    extra = F.when(closed, 0).when(F.col("rank") <= F.coalesce("last", F.lit(1.0)), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("certain") + extra).otherwise(0).cast("long")
     return (
         ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
