@@ -126,3 +126,45 @@ def personal_data(text: str | None) -> list:
             ):
                 found.append((m.start(), k, m.end()))
     return sorted(found)
+
+
+def byte_contexts(texts: list, order: int) -> dict:
+    """Context: how often each byte, or a text's end, counts after it."""
+    seen = defaultdict(Counter)
+    for text in texts:
+        data = b"\xff" * order + (text or "").encode() + b"\xff"
+        for i in range(order, len(data)):
+            seen[data[i - order : i]][data[i]] += 1
+    for size in range(order - 1, -1, -1):
+        for context in [c for c in seen if len(c) == size + 1]:
+            for byte in seen[context]:
+                seen[context[1:]][byte] += 1
+    return seen
+
+
+def byte_chance(seen: dict, context: bytes, byte: int) -> float:
+    """Chance of a byte after a context, with escapes to shorter contexts."""
+    chance, excluded = 1.0, set()
+    while True:
+        counts = {b: n for b, n in seen[context].items() if b not in excluded} if context in seen else {}
+        total = sum(counts.values())
+        if byte in counts:
+            return chance * (2 * counts[byte] - 1) / (2 * total)
+        if counts:
+            chance *= len(counts) / (2 * total)
+            excluded |= set(counts)
+        if not context:
+            return chance / (256 - len(excluded))
+        context = context[1:]
+
+
+def token_groups(sides: list) -> list:
+    """Groups of tokens that end together: (ids of a, ids of b). ``sides``: for each tokenizer its
+    (id, bytes) pairs."""
+    ends = [{sum(len(b) for _, b in side[: i + 1]): i + 1 for i in range(len(side))} for side in sides]
+    groups, at = [], [0, 0]
+    for end in sorted(ends[0].keys() & ends[1].keys()):
+        to = [ends[0][end], ends[1][end]]
+        groups.append(tuple([i for i, _ in side[a:b]] for side, a, b in zip(sides, at, to, strict=True)))
+        at = to
+    return groups

@@ -3,14 +3,16 @@
 Such a tokenizer first splits a text into pieces (a word with the space before it, a
 number, punctuation, white space) and encodes each piece on its own. Pieces repeat, so
 each batch is split with vectorised character classes, and the tokenizer only sees pieces
-that it hasn't met before. Texts that quote one of the tokenizer's added tokens, such as a
-control string, go to the tokenizer whole, since it looks for these before it splits. The
-ids are those of encoding the whole text at once.
+that it hasn't met before. Two kinds of text go to the tokenizer whole: those that quote one
+of its added tokens, such as a control string, since it looks for these before it splits, and
+those with characters newer than Python's tables. The ids are those of encoding the whole text
+at once.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,57 +20,38 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.words import U64, mix, run_hashes
 
-#: Pieces remembered at most; beyond it the memory starts anew from the current batch.
+#: Pieces remembered at most, and their ids; beyond either the memory starts anew from the current batch.
 MAX_PIECES = 3_000_000
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+MAX_IDS = 12_000_000
+_CHARACTERS = 0x110000
+_OTHER, _LETTER, _NUMBER, _SPACE, _UNKNOWN = range(5)
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _APOSTROPHE = ord("'")
 
 
 def _character_kinds() -> np.ndarray:
-    """The class of every character of the Basic Multilingual Plane."""
+    """The class of every character."""
     names = {"L": _LETTER, "N": _NUMBER}
-    kinds = np.array([names.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(1 << 16)], np.uint8)
+    categories = [unicodedata.category(chr(c)) for c in range(_CHARACTERS)]
+    kinds = np.array([_UNKNOWN if c == "Cn" else names.get(c[0], _OTHER) for c in categories], np.uint8)
     kinds[_SPACES] = _SPACE
     return kinds
 
 
-class PieceEncoder:
-    """``settings``: the tokenizer's JSON."""
+class PieceMemory:
+    """The ids of text pieces. ``encode`` takes new pieces and returns all their ids in order,
+    and the number of ids of each piece."""
 
-    def __init__(self, settings: str):
-        self.tokenizer = Tokenizer.from_str(settings)
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kinds = _character_kinds()
-        self.codes = mix(np.arange(1, (1 << 16) + 1, dtype=U64))
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.codes = mix(np.arange(1, _CHARACTERS + 1, dtype=U64))
         self.keys = np.zeros(0, U64)
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each text. Null counts as empty."""
-        strings = [x or "" for x in texts.to_pylist()]
-        quoting = [k for k, x in enumerate(strings) if any(token in x for token in self.added)]
-        if not quoting:
-            return self._encode_pieces(strings)
-        whole = self.tokenizer.encode_batch([strings[k] for k in quoting], add_special_tokens=False)
-        for k in quoting:
-            strings[k] = ""
-        ids, counts = self._encode_pieces(strings)
-        sizes = [len(e.ids) for e in whole]
-        ids = np.insert(ids, np.repeat(np.cumsum(counts)[quoting], sizes), np.concatenate([e.ids for e in whole]))
-        counts[quoting] = sizes
-        return ids, counts
-
-    def _encode_pieces(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.array([len(x) for x in strings], np.int64)
-        joined = "".join(strings)
-        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        if len(chars) and chars.max() >> 16:  # rarer characters: the tokenizer splits these texts itself
-            ids = [e.ids for e in self.tokenizer.encode_batch(strings, add_special_tokens=False)]
-            return np.concatenate([np.array(x, np.uint32) for x in ids]), np.array([len(x) for x in ids])
-        starts = np.flatnonzero(self._piece_starts(chars, bounds))
+    def look_up(self, joined: str, chars: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces that ``joined``, with the character numbers ``chars``, is cut into
+        at ``starts``, and how many ids stand before each piece and after the last."""
         ends = np.append(starts[1:], len(chars))[: len(starts)]
         distinct, at, which = np.unique(
             run_hashes(chars, starts, ends, self.codes), return_index=True, return_inverse=True
@@ -81,14 +64,81 @@ class PieceEncoder:
         place = np.searchsorted(self.keys, distinct)[which]
         counts = self.size[place]
         total = np.concatenate([[0], np.cumsum(counts)])
-        ids = self.ids[np.repeat(self.first[place] - total[:-1], counts) + np.arange(total[-1])]
-        per_text = total[np.searchsorted(starts, bounds)]
-        return ids, np.diff(per_text)
+        return self.ids[np.repeat(self.first[place] - total[:-1], counts) + np.arange(total[-1])], total
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
+
+    def _learn(self, keys: np.ndarray, pieces: list[str], in_use: np.ndarray) -> None:
+        ids, size = self.encode(pieces)
+        if len(self.keys) + len(keys) > MAX_PIECES or len(self.ids) + len(ids) > MAX_IDS:
+            self._keep(np.searchsorted(self.keys, in_use))
+        at = np.searchsorted(self.keys, keys)
+        self.first = np.insert(self.first, at, np.cumsum(size) - size + len(self.ids))
+        self.size = np.insert(self.size, at, size)
+        self.keys = np.insert(self.keys, at, keys)
+        self.ids = np.concatenate([self.ids, ids])
 
-    def _piece_starts(self, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _keep(self, rows: np.ndarray) -> None:
+        size = self.size[rows]
+        first = np.cumsum(size) - size
+        self.ids = self.ids[np.repeat(self.first[rows] - first, size) + np.arange(size.sum())]
+        self.keys, self.size, self.first = self.keys[rows], size, first
+
+
+def characters(strings: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+    """Texts joined, the numbers of their characters, and where each text begins and the last ends."""
+    joined = "".join(strings)
+    sizes = np.array([len(x) for x in strings], np.int64)
+    return joined, np.frombuffer(joined.encode("utf-32-le"), np.uint32), np.concatenate([[0], np.cumsum(sizes)])
+
+
+class PieceEncoder:
+    """``settings``: the tokenizer's JSON. With ``controls_as_text``, control strings inside texts
+    are ordinary text."""
+
+    def __init__(self, settings: str, controls_as_text: bool = False):
+        self.tokenizer = Tokenizer.from_str(settings)
+        self.tokenizer.encode_special_tokens = controls_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [] if controls_as_text else [token.content for token in added]
+        self.kinds = _character_kinds()
+        self.memory = PieceMemory(self._encode_new)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and the number of ids of each text. Null counts as empty."""
+        strings = [x or "" for x in texts.to_pylist()]
+        joined, chars, bounds = characters(strings)
+        kind = self.kinds[chars]
+        whole = {k for k, x in enumerate(strings) if any(token in x for token in self.added)}
+        whole |= set((np.searchsorted(bounds, np.flatnonzero(kind == _UNKNOWN), "right") - 1).tolist())
+        if not whole:
+            return self._encode_pieces(joined, chars, kind, bounds)
+        at = sorted(whole)
+        found = [e.ids for e in self.tokenizer.encode_batch([strings[k] for k in at], add_special_tokens=False)]
+        for k in at:
+            strings[k] = ""
+        joined, chars, bounds = characters(strings)
+        ids, counts = self._encode_pieces(joined, chars, self.kinds[chars], bounds)
+        sizes = [len(x) for x in found]
+        ids = np.insert(ids, np.repeat(np.cumsum(counts)[at], sizes), np.concatenate(found).astype(np.uint32))
+        counts[at] = sizes
+        return ids, counts
+
+    def _encode_pieces(self, joined: str, chars: np.ndarray, kind: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.flatnonzero(self._piece_starts(chars, kind, bounds))
+        ids, before = self.memory.look_up(joined, chars, starts)
+        return ids, np.diff(before[np.searchsorted(starts, bounds)])
+
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
+
+    def _piece_starts(self, chars: np.ndarray, kind: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Marks each character that begins a piece. ``bounds``: where texts begin and end."""
         n = len(chars)
-        kind = self.kinds[chars]
         edge = np.zeros(n + 1, bool)
         edge[bounds] = True
         run = edge[:n].copy()
@@ -112,26 +162,3 @@ class PieceEncoder:
             after = after[after < n]
             start[after[(kind[after] == _LETTER)]] = True
         return start
-
-    def _known(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(keys), bool)
-        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
-
-    def _learn(self, keys: np.ndarray, pieces: list[str], in_use: np.ndarray) -> None:
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32)
-        size = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
-        if len(self.keys) + len(keys) > MAX_PIECES:
-            self._keep(np.searchsorted(self.keys, in_use))
-        at = np.searchsorted(self.keys, keys)
-        self.first = np.insert(self.first, at, np.cumsum(size) - size + len(self.ids))
-        self.size = np.insert(self.size, at, size)
-        self.keys = np.insert(self.keys, at, keys)
-        self.ids = np.concatenate([self.ids, ids])
-
-    def _keep(self, rows: np.ndarray) -> None:
-        size = self.size[rows]
-        first = np.cumsum(size) - size
-        self.ids = self.ids[np.repeat(self.first[rows] - first, size) + np.arange(size.sum())]
-        self.keys, self.size, self.first = self.keys[rows], size, first

@@ -17,11 +17,14 @@ from tillbook.llm import (
     line_runs,
     near_duplicates,
     personal_data,
+    ppm,
     quality_ledger,
     repeated_passages,
     source_mix,
+    token_alignment,
     token_shards,
     toxicity,
+    whitening,
 )
 from tillbook.llm.tables import stored
 from tillbook.session import work_dir
@@ -39,6 +42,10 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all documents into token shards and read every document's place and checksum back."""
     path = work_dir(spark, "token-shards")
@@ -154,3 +161,44 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the mix takes of each document."""
     mixed = source_mix.mix_sources(_table(spark, tables, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding along the four directions in which they vary most."""
+    vectors = _table(spark, tables, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*map(F.lit, model.explained.tolist() if model else []))
+    return whitening.whiten(vectors, model).select(
+        "vec_id",
+        "component",
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("component") - 1).cast("double").alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    docs = _table(spark, tables, "documents")
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))
+    aligned, _ = token_alignment.align_documents(docs, tokenizer_file(), piece_model_file(), digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def language_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is, by byte contexts and by words alone. A fifth of the documents,
+    by a checksum of their ids, is held out of the training, so they measure the model."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = ppm.train(docs.where(~held_out))
+    return ppm.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
