@@ -5,18 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import pathlib
 
 import duckdb
 
-from tillbook.sources.tables import INPUT_TABLES
-
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """Every table of the folder as a view under its name."""
     con = duckdb.connect()
-    for name in (*INPUT_TABLES, "customer_listings"):
-        con.execute(
-            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')"
-        )
+    for path in sorted(pathlib.Path(tables_dir).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -67,13 +67,13 @@ def test_job_from_files(spark, scratch):
     summary = spark.read.parquet(outputs.daily_city_sales).collect()
     assert sum(r.orders_count for r in summary) == 3
 
-    daily = _text_lines(f"{outputs.daily_files}/day=*/part-*")
+    daily = _text_lines(f"{outputs.daily_files}/daily_summary_????????.csv")
     expected = exports.daily_file_lines(sales.daily_city_sales(t)).orderBy("file_name", "line_no").collect()
     assert [line for f in daily for line in f] == [r.line for r in expected]
     assert daily[0][0] == exports.SUMMARY_HEADER
     assert any('"Saint-Étienne; ""Centre"""' in line for f in daily for line in f)
 
-    (all_lines,) = _text_lines(f"{outputs.all_file}/part-*")
+    (all_lines,) = _text_lines(outputs.all_file)
     assert all_lines == [r.line for r in exports.all_file_lines(sales.daily_city_sales(t)).orderBy("line_no").collect()]
 
     rejects = _text_lines(f"{outputs.rejects}/part-*.csv")

@@ -97,7 +97,7 @@ def test_day_range_replaces_only_its_dates(spark, scratch, batch):
     incremental.replace_summary_dates(full, table, files)
     incremental.replace_summary_dates(part, table, files)
     days = sorted(os.listdir(files))
-    assert "day=20250301" in days and "day=20250227" in days
+    assert days == [f"daily_summary_{d}.csv" for d in ("20250227", "20250301", "20250302", "20250303")]
 
 
 def test_day_range_prunes_day_partitions(spark, scratch, batch):

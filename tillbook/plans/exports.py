@@ -7,21 +7,28 @@ with money at two decimals, and comma-separated rejects with prices unrounded.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_key
-from tillbook.functions.numbers import money_text, plain_text
+from tillbook.functions.numbers import MONEY, money_text, plain_text
 from tillbook.functions.text import csv_field, csv_line
 from tillbook.operators.numbering import number_rows
 from tillbook.plans.sales import daily_city_sales, rejects_in_order
 from tillbook.schemas import REJECT_COLUMNS, SUMMARY_COLUMNS
+from tillbook.session import cut_lineage
+from tillbook.sinks.named_files import write_named_files
 from tillbook.sources.tables import SalesTables
 
 SUMMARY_SEP = ";"
 REJECT_SEP = ","
 SUMMARY_HEADER = SUMMARY_SEP.join(SUMMARY_COLUMNS)
 REJECT_HEADER = REJECT_SEP.join(REJECT_COLUMNS)
+ALL_DATES_FILE = "daily_summary_all.csv"
+#: Encodings that receivers of the summary files ask for.
+ENCODINGS = ("UTF-8", "UTF-16LE")
 MONEY_COLUMNS = ("gross_revenue_eur", "refunds_eur", "net_revenue_eur")
 
 
@@ -50,6 +57,11 @@ def _sort_keys() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in ("date", "city", "channel")]
 
 
+def daily_file_name() -> Column:
+    """The name of a date's file, null without a date."""
+    return F.concat(F.lit("daily_summary_"), day_key(F.col("date")), F.lit(".csv"))
+
+
 def daily_file_lines(summary: DataFrame, sep: str = SUMMARY_SEP, scale: int = 2) -> DataFrame:
     """``date, file_name, line_no, line`` of the per-day files; null dates get no file.
     Each date's first row also emits the header, so the summary is read once. The
@@ -63,9 +75,8 @@ def daily_file_lines(summary: DataFrame, sep: str = SUMMARY_SEP, scale: int = 2)
         "date",
         F.explode(F.when(F.col("rn") == 1, F.array(header, row_line)).otherwise(F.array(row_line))).alias("l"),
     )
-    name = F.concat(F.lit("daily_summary_"), day_key(F.col("date")), F.lit(".csv"))
     return lines.select(
-        "date", name.alias("file_name"), F.col("l.line_no").cast("int").alias("line_no"), F.col("l.line").alias("line")
+        "date", daily_file_name().alias("file_name"), F.col("l.line_no").cast("int").alias("line_no"), F.col("l.line").alias("line")
     )
 
 
@@ -97,3 +108,54 @@ def summary_export_all(tables: SalesTables) -> DataFrame:
 
 def rejects_export(tables: SalesTables) -> DataFrame:
     return reject_file_lines(rejects_in_order(tables.orders))
+
+
+def write_daily_files(
+    summary: DataFrame, folder: str, sep: str = SUMMARY_SEP, scale: int = 2, encoding: str = "UTF-8"
+) -> None:
+    """One ``daily_summary_YYYYMMDD.csv`` in ``folder`` for each date of ``summary``; files of other
+    dates stay."""
+    write_named_files(daily_file_lines(summary, sep, scale), folder, encoding)
+
+
+def write_all_dates_file(
+    summary: DataFrame, folder: str, sep: str = SUMMARY_SEP, scale: int = 2, encoding: str = "UTF-8"
+) -> None:
+    """``daily_summary_all.csv`` in ``folder``, with all rows of ``summary``."""
+    lines = all_file_lines(summary, sep, scale).withColumn("file_name", F.lit(ALL_DATES_FILE))
+    write_named_files(lines, folder, encoding)
+
+
+def export_manifest(tables: SalesTables, folder: str, encodings: tuple[str, ...] = ENCODINGS) -> DataFrame:
+    """Write all summary files once in each encoding, under ``<folder>/<encoding>``, and describe them.
+
+    A receiver checks a delivery against its row: ``encoding, file_name, summary_rows, size_bytes,
+    sha256, net_revenue_eur``. Size and checksum are those of the files as read back."""
+    spark = tables.spark
+    summary = cut_lineage(daily_city_sales(tables))
+    written = []
+    for encoding in encodings:
+        write_daily_files(summary, f"{folder}/{encoding}", encoding=encoding)
+        write_all_dates_file(summary, f"{folder}/{encoding}", encoding=encoding)
+        files = spark.read.format("binaryFile").load(f"{folder}/{encoding}/*.csv")
+        written.append(
+            files.select(
+                F.lit(encoding).alias("encoding"),
+                F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                F.col("length").alias("size_bytes"),
+                F.sha2("content", 256).alias("sha256"),
+            )
+        )
+    names = F.array_compact(F.array(daily_file_name(), F.lit(ALL_DATES_FILE)))
+    net = F.bround(F.sum(F.col("net_revenue_eur").try_cast(MONEY)), 2)
+    contents = summary.select(F.explode(names).alias("file_name"), "net_revenue_eur").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("summary_rows"), net.cast("double").alias("net_revenue_eur")
+    )
+    return reduce(DataFrame.unionByName, written).join(F.broadcast(contents), "file_name", "left").select(
+        "encoding",
+        "file_name",
+        F.coalesce("summary_rows", F.lit(0)).alias("summary_rows"),
+        "size_bytes",
+        "sha256",
+        F.coalesce("net_revenue_eur", F.lit(0.0)).alias("net_revenue_eur"),
+    )

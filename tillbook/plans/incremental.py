@@ -18,9 +18,8 @@ from tillbook.functions.dates import file_date, order_date
 from tillbook.operators.customers import active_customers
 from tillbook.operators.joins import join_customers
 from tillbook.operators.orders import line_candidates, line_winners, winners_as_orders
-from tillbook.plans.exports import daily_file_lines
+from tillbook.plans.exports import write_daily_files
 from tillbook.plans.sales import daily_city_sales
-from tillbook.sinks.files import write_daily_lines
 from tillbook.schemas import ORDERS_CLEAN_COLUMNS
 from tillbook.session import cut_lineage
 from tillbook.sources.tables import SalesTables
@@ -113,4 +112,4 @@ def replace_summary_dates(summary: DataFrame, table_path: str, daily_files_dir:
         .partitionBy("date")
         .parquet(table_path)
     )
-    write_daily_lines(daily_file_lines(summary), daily_files_dir)
+    write_daily_files(summary, daily_files_dir)

@@ -24,12 +24,12 @@ from tillbook.operators.orders import deduplicated_orders
 from tillbook.operators.ordering import sort_rows
 from tillbook.operators.refunds import refund_totals
 from tillbook.operators.summary import city_channel_totals, finish_money
-from tillbook.plans.exports import all_file_lines, daily_file_lines
+from tillbook.plans.exports import ALL_DATES_FILE, write_all_dates_file, write_daily_files
 from tillbook.plans.sales import rejects_in_order
 from tillbook.rules import DEFAULT_RULES, BusinessRules
 from tillbook.schemas import ORDERS_CLEAN_COLUMNS, SUMMARY_COLUMNS
 from tillbook.session import cut_lineage
-from tillbook.sinks.files import write_daily_lines, write_rejects, write_single_text, write_table
+from tillbook.sinks.files import write_rejects, write_table
 from tillbook.sources.files import read_csv_text, read_daily_orders
 from tillbook.sources.tables import SalesTables
 
@@ -38,12 +38,13 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class JobOutputs:
-    """Where the job writes, and the summary CSV format (separator, decimals of money).
+    """Where the job writes, and the summary CSV format (separator, decimals of money, encoding).
     Every output is replaced on each run (daily files: only the days the run produces)."""
 
     root: str
     summary_sep: str = ";"
     money_scale: int = 2
+    encoding: str = "UTF-8"
 
     @property
     def rejects(self) -> str:
@@ -63,7 +64,7 @@ class JobOutputs:
 
     @property
     def all_file(self) -> str:
-        return f"{self.root}/daily_summary_all.csv"
+        return f"{self.root}/{ALL_DATES_FILE}"
 
 
 def tables_from_files(
@@ -150,9 +151,9 @@ def run_sales_job(
     # by date, as partial reruns replace single dates of this table
     write_table(summary, outputs.daily_city_sales, partition_by=["date"])
     written = spark.read.schema(summary.schema).parquet(outputs.daily_city_sales).select(*SUMMARY_COLUMNS)
-    fmt = (outputs.summary_sep, outputs.money_scale)
-    write_daily_lines(daily_file_lines(written, *fmt), outputs.daily_files)
-    write_single_text(all_file_lines(written, *fmt), outputs.all_file)
+    fmt = (outputs.summary_sep, outputs.money_scale, outputs.encoding)
+    write_daily_files(written, outputs.daily_files, *fmt)
+    write_all_dates_file(written, outputs.root, *fmt)
 
     listed = tables.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     after_match = (

@@ -298,6 +298,12 @@ def run_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.run_sales_job(_tables(spark, tables_dir), outputs).stages
 
 
+def export_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the summary files in every encoding that receivers ask for into a new folder under the
+    session's checkpoint folder; returns what to check each delivery against."""
+    return exports.export_manifest(_tables(spark, tables_dir), work_dir(spark, "summary_files"))
+
+
 # The JSON-lines order feed.
 
 

@@ -1,9 +1,4 @@
-"""Table and CSV writers.
-
-Every writer replaces its target with Spark's own overwrite modes; the daily
-summary files use dynamic partition overwrite, so only the days present in a
-run are rewritten and all other days are left untouched.
-"""
+"""Table and CSV writers. Every writer replaces its target with Spark's own overwrite modes."""
 
 from __future__ import annotations
 
@@ -12,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_key
 from tillbook.functions.numbers import plain_text
 
 # CSV options giving conventional quoting: a field is quoted only when it holds the
@@ -64,33 +58,3 @@ def write_rejects(rejects: DataFrame, path: str, single_file: bool = False) -> N
     out = rejects.withColumn("item_unit_price", plain_text(F.col("item_unit_price")))
     out = out.coalesce(1) if single_file else out
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", ",").csv(path)
-
-
-def write_daily_lines(day_lines: DataFrame, path: str) -> None:
-    """Per-day text files from ``day_lines`` (``date, line_no, line``, header included as
-    line 1): one file per day under ``<path>/day=YYYYMMDD/``, lines in order. Only the
-    days present are replaced."""
-    keyed = day_lines.withColumn("day", day_key(F.col("date")))
-    (
-        keyed.repartition("day")
-        .sortWithinPartitions("day", "line_no")
-        .select("day", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\n")
-        .partitionBy("day")
-        .text(path)
-    )
-
-
-def write_single_text(lines: DataFrame, path: str) -> None:
-    """One text file of ``line`` in ``line_no`` order, replacing the previous one. Only for
-    bounded outputs such as the consolidated summary."""
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("line_no")
-        .select("line")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(path)
-    )
