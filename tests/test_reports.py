@@ -5,7 +5,17 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tillbook import reports
-from tillbook.plans import analytics_sql, exports_sql, feed_sql, products_sql, quality_sql, records_sql, summaries_sql
+from tillbook.plans import (
+    analytics_sql,
+    exports_sql,
+    feed_sql,
+    history_sql,
+    legacy_sql,
+    products_sql,
+    quality_sql,
+    records_sql,
+    summaries_sql,
+)
 
 CASES = {
     "first_order_records": records_sql.FIRST_ORDER_RECORDS_SQL,
@@ -49,6 +59,9 @@ CASES = {
     "summary_by_sku_city": products_sql.SUMMARY_BY_SKU_CITY_SQL,
     "product_pairs": products_sql.PRODUCT_PAIRS_SQL,
     "orders_clean_customer_dedup": products_sql.ORDERS_CLEAN_FIRST_LISTING_SQL,
+    "orders_asof_customer": history_sql.ORDERS_ASOF_CUSTOMER_SQL,
+    "legacy_summary_check": legacy_sql.LEGACY_SUMMARY_CHECK_SQL,
+    "legacy_orders_check": legacy_sql.LEGACY_ORDERS_CHECK_SQL,
     "order_feed_ingest": feed_sql.ORDER_FEED_INGEST_SQL,
     "order_feed_quarantine": feed_sql.ORDER_FEED_QUARANTINE_SQL,
 }

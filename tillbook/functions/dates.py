@@ -64,6 +64,13 @@ def file_date(path: Column) -> Column:
     return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
 
 
+def name_date(path: Column) -> Column:
+    """The first valid ``yyyy-MM-dd`` date in a file's name, whatever stands around it."""
+    name = F.element_at(F.split(path, "/"), -1)
+    dates = F.transform(F.regexp_extract_all(name, F.lit(r"(?=(\d{4}-\d{2}-\d{2}))"), 1), lambda d: F.try_to_date(d, "yyyy-MM-dd"))
+    return F.get(F.array_compact(dates), 0)
+
+
 def day_key(c: Column) -> Column:
     """Date as ``YYYYMMDD`` for export names."""
     return F.date_format(c, "yyyyMMdd")

@@ -1,4 +1,4 @@
-"""Set operations: union of batches and a keyed comparison of two results."""
+"""Set operations: union of batches, and comparisons of two results with and without keys."""
 
 from __future__ import annotations
 
@@ -26,6 +26,26 @@ def table_shape(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def count_differences(
+    left: DataFrame, right: DataFrame, left_copies: str = "left_copies", right_copies: str = "right_copies"
+) -> DataFrame:
+    """Each distinct row that the two sides hold a different number of times, with both numbers.
+
+    No key is needed: rows are the same when all columns are equal, null equal to null only (and NaN to
+    NaN). Copies are counted within each task before rows are shuffled, so frequent rows don't gather in
+    one. Fails when the two sides do not have the same columns and types."""
+    if left.dtypes != right.dtypes:
+        raise ValueError(f"schemas differ: {left.dtypes} vs {right.dtypes}")
+
+    def marked(df: DataFrame, side: int) -> DataFrame:
+        return df.select("*", F.lit(1 - side).alias(left_copies), F.lit(side).alias(right_copies))
+
+    counts = marked(left, 0).unionAll(marked(right, 1)).groupBy(*left.columns).agg(
+        F.sum(left_copies).alias(left_copies), F.sum(right_copies).alias(right_copies)
+    )
+    return counts.where(F.col(left_copies) != F.col(right_copies))
+
+
 def diff_tables(
     left: DataFrame, right: DataFrame, keys: Sequence[str], atol: float = 0.01
 ) -> DataFrame:

@@ -50,16 +50,20 @@ WINNER_COLUMNS = [
 ]
 
 
-def line_candidates(orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Per paid record, its first valid line with the full ordering key (``WINNER_COLUMNS``).
+def line_candidates(
+    orders: DataFrame, rules: BusinessRules = DEFAULT_RULES, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per paid record, its first valid line with the full ordering key (``WINNER_COLUMNS``), after the
+    ``carried`` columns.
     A record without a valid line is kept with ``no_line`` set, which sorts it after
     every record that has one; filtering it out here instead would make Spark evaluate
     the array expression twice (once in the pushed-down filter)."""
     line = F.get(valid_items(F.col("items"), not rules.exclude_negative_prices), 0)
     per_record = filter_paid(orders, rules.payment_status).select(
-        "order_id", "customer_id", "channel", *RECORD_ORDER, line.alias("line")
+        *carried, "order_id", "customer_id", "channel", *RECORD_ORDER, line.alias("line")
     )
     return per_record.select(
+        *carried,
         "order_id",
         "customer_id",
         "channel",

@@ -15,12 +15,15 @@ from tillbook.plans import (
     approx,
     exports,
     feed,
+    history,
     incremental,
     job,
+    legacy,
     models,
     products,
     quality,
     records,
+    revisions,
     sales,
     scenarios,
     summaries,
@@ -356,6 +359,39 @@ def daily_sales_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.daily_sales_day_range(_tables(spark, tables_dir), *DAY_RANGE)
 
 
+def summary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's run changed the daily sales published before."""
+    return revisions.update_revisions(_tables(spark, tables_dir), work_dir(spark, "summary_revisions"))
+
+
+# Customers over time.
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of every customer's city and activity, with the days on which each was valid."""
+    return history.customer_history(_tables(spark, tables_dir), work_dir(spark, "customer_history"))
+
+
+def orders_asof_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """orders_clean with the city and activity that the customer had on the order date."""
+    tables = _tables(spark, tables_dir)
+    versions = history.versions(history.last_listings(tables.customer_listings))
+    return history.orders_asof_customer(tables.orders, versions)
+
+
+# The switch from the older script.
+
+
+def legacy_summary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of the daily summary in which the older script's rules give other figures."""
+    return legacy.legacy_summary_check(_tables(spark, tables_dir))
+
+
+def legacy_orders_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows that the job and the older script don't have in common, repeats counted."""
+    return legacy.legacy_orders_check(_tables(spark, tables_dir))
+
+
 # Models.
 
 
