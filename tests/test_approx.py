@@ -1,9 +1,12 @@
 """Approximate reports within their stated error bounds of the exact values."""
 
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tillbook.operators.heavy_hitters import heavy_hitters
 from tillbook.plans import analytics, approx, sales
 from tillbook.sources.tables import SalesTables
 
@@ -48,3 +51,19 @@ def test_top_skus_estimate(spark, small_dir):
     twentieth = sorted(units.values(), reverse=True)[19]
     must = {s for s, u in units.items() if u > twentieth + 0.002 * total}
     assert must <= {r.sku for r in got}
+
+
+@pytest.mark.parametrize("counters", [40, 10_000])
+def test_heavy_hitters_stay_within_their_bound(spark, counters):
+    """A few heavy values among very many light ones, some weights negative."""
+    rng = random.Random(6)
+    rows = [(f"heavy{rng.randrange(5)}" if rng.random() < 0.4 else f"light{k}", rng.choice([1, 2, 3, -1, None])) for k in range(6000)]
+    true = Counter()
+    for value, weight in rows:
+        true[value] += weight or 0
+    bound = sum(abs(weight or 0) for _, weight in rows) / counters
+    frame = spark.createDataFrame([*rows, (None, 5)], "sku string, n int").repartition(7)
+    got = {r.sku: r.n for r in heavy_hitters(frame, "sku", "n", counters).collect()}
+    assert all(abs(n - true[value]) <= bound for value, n in got.items()) and len(got) <= 2 * counters
+    assert {value for value, n in true.items() if n > bound} <= got.keys()
+    assert heavy_hitters(frame.limit(0), "sku", "n").count() == 0

@@ -14,6 +14,7 @@ from tillbook.plans import (
     products_sql,
     quality_sql,
     records_sql,
+    rolling_sql,
     summaries_sql,
 )
 
@@ -59,6 +60,7 @@ CASES = {
     "summary_by_sku_city": products_sql.SUMMARY_BY_SKU_CITY_SQL,
     "product_pairs": products_sql.PRODUCT_PAIRS_SQL,
     "orders_clean_customer_dedup": products_sql.ORDERS_CLEAN_FIRST_LISTING_SQL,
+    "rolling_unique_customers": rolling_sql.ROLLING_UNIQUE_CUSTOMERS_SQL,
     "orders_asof_customer": history_sql.ORDERS_ASOF_CUSTOMER_SQL,
     "legacy_summary_check": legacy_sql.LEGACY_SUMMARY_CHECK_SQL,
     "legacy_orders_check": legacy_sql.LEGACY_ORDERS_CHECK_SQL,

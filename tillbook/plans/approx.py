@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_date
 from tillbook.operators.customers import active_customers
+from tillbook.operators.heavy_hitters import heavy_hitters
 from tillbook.operators.joins import hot_keys, join_customers
 from tillbook.operators.orders import deduplicated_orders
 from tillbook.operators.ordering import top_rows
@@ -74,14 +75,9 @@ def approx_order_value_quantiles(tables: SalesTables) -> DataFrame:
 
 
 def approx_top_skus(tables: SalesTables, n: int = 20) -> DataFrame:
-    """Best-selling products by units. The per-sku totals are a hash aggregate with
-    map-side combining, whose memory is bounded by the distinct skus of a partition
-    and which spills beyond it; the counts it returns are exact, inside any error bound."""
-    units = (
-        counted_lines(tables)
-        .filter(F.col("sku").isNotNull())
-        .groupBy("sku")
-        .agg(F.sum(F.coalesce(F.col("qty"), F.lit(0))).alias("units_est"))
-    )
+    """Best-selling products by estimated units, from summaries of fixed size: no memory grows with the
+    number of products. Estimates are within a ten-thousandth of all units."""
+    lines = counted_lines(tables).select("sku", F.col("qty").alias("units_est"))
+    units = heavy_hitters(lines, "sku", "units_est")
     top = top_rows(units, n, [F.col("units_est").desc(), F.col("sku").asc()])
     return top.select(F.col("rank").cast("int").alias("rank"), "sku", "units_est")

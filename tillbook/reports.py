@@ -24,6 +24,7 @@ from tillbook.plans import (
     quality,
     records,
     revisions,
+    rolling,
     sales,
     scenarios,
     summaries,
@@ -379,6 +380,11 @@ def orders_asof_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.orders_asof_customer(tables.orders, versions)
 
 
+def rolling_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact unique buyers per city over the last 7 and 28 days and the month so far."""
+    return rolling.rolling_unique_customers(_tables(spark, tables_dir), work_dir(spark, "customer_sets"))
+
+
 # The switch from the older script.
 
 

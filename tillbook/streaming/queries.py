@@ -7,20 +7,16 @@ Exactly-once output:
 - rejected lines and feed output go to Spark's file sink or to folders keyed by
   micro-batch id, overwritten when a batch is replayed;
 - refund totals live in Spark's streaming aggregation state;
-- order dedup keeps one seen-flag per order id in ``applyInPandasWithState``;
+- order dedup keeps each order id's first record in the same kind of state;
 - the daily summary is rebuilt per batch into committed versions
   (``sinks.versioned``), touching only the dates the batch affects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook.functions.dates import file_date, order_date
 from tillbook.functions.numbers import fill_zero, parse_amount
@@ -73,42 +69,25 @@ def start_refund_totals(refunds: DataFrame, out: str, checkpoint: str, until_don
 DEDUP_COLUMNS = ["order_id", "customer_id", "channel", "created_at", "payment_status", "source_file", "record_pos"]
 
 
-_ARRIVAL = ["file_day", "source_file", "record_pos"]
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an order id's first record the first time the id is seen; drop it after.
-
-    The id's rows of a micro-batch come in Arrow batches; only the earliest row so far
-    is kept while iterating, so memory stays at one batch however many copies an id has."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for chunk in batches:
-        first = chunk.sort_values(_ARRIVAL, kind="stable").head(1)
-        if best is None or tuple(first[_ARRIVAL].iloc[0]) < tuple(best[_ARRIVAL].iloc[0]):
-            best = first
-    if best is not None:
-        state.update((True,))
-        yield best[DEDUP_COLUMNS]
-
-
 def start_order_dedup(records: DataFrame, out: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Pass on each non-null order id once, its first record in arrival order (file day,
-    file, position); seen ids are kept in checkpointed state."""
-    keyed = records.filter(F.col("order_id").isNotNull()).select(
-        *DEDUP_COLUMNS, F.coalesce(file_date(F.col("source_file")), F.lit("9999-12-31").cast("date")).alias("file_day")
-    )
-    firsts = keyed.groupBy("order_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=records.select(*DEDUP_COLUMNS).schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    """Pass on each non-null order id once, its first record in arrival order (file day, file,
+    position).
+
+    A streaming aggregate keeps each id's first record and the time of the micro-batch that first had it.
+    After each batch Spark reports the ids that the batch held; those whose first batch it was are written
+    under ``batch=<id>``, replaced if the batch is replayed. A replayed batch has the time it had before."""
+    arrival = F.struct(file_date(F.col("source_file")).isNull(), file_date(F.col("source_file")), "source_file", "record_pos")
+    content = F.struct(*[c for c in DEDUP_COLUMNS if c != "order_id"])
+    timed = records.filter(F.col("order_id").isNotNull()).withColumn("seen", F.current_timestamp())
+    firsts = timed.groupBy("order_id").agg(
+        F.min_by(content, arrival).alias("first"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
     )
-    return _run(firsts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, until_done)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("first_seen = last_seen").select("order_id", "first.*").select(*DEDUP_COLUMNS)
+        new.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+
+    return _run(firsts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, until_done)
 
 
 def start_feed_ingest(feed: DataFrame, accepted_out: str, quarantine_out: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
