@@ -22,6 +22,7 @@ from tillbook.plans.exports import write_daily_files
 from tillbook.plans.sales import daily_city_sales
 from tillbook.schemas import ORDERS_CLEAN_COLUMNS
 from tillbook.session import cut_lineage
+from tillbook.sinks.levels import LevelledTable
 from tillbook.sources.tables import SalesTables
 
 def orders_clean_from_winners(winners: DataFrame, customers: DataFrame) -> DataFrame:
@@ -39,11 +40,13 @@ def merge_orders_by_day(tables: SalesTables, target_dir: str) -> DataFrame:
 
     Which files are merged, and with how many records, is kept in a list beside the winners. So
     late days, further files of an earlier day, grown files and files without a day all get
-    merged, in any order. Each day's winners are appended as a part of their own, at a cost that
-    follows the day's size, and the parts are reduced when read. A stop between a part and its
-    entry in the list only repeats that part, which changes nothing."""
+    merged, in any order. Each day's winners are added as a part of their own, at a cost that
+    follows the day's size; parts are merged level by level, so that few are read (see
+    ``sinks.levels``). A stop between a part and its entry in the list only repeats that part, which
+    changes nothing."""
     spark = tables.spark
-    parts, merged = f"{target_dir}/winner_parts", f"{target_dir}/merged_files"
+    merged = f"{target_dir}/merged_files"
+    winners = LevelledTable(spark, f"{target_dir}/winners", line_winners)
     day = file_date(F.col("source_file"))
     files = tables.orders.groupBy("source_file").agg(F.count("*").alias("n_records"))
     files.limit(0).write.mode("append").parquet(merged)  # an empty list on the first run
@@ -61,11 +64,11 @@ def merge_orders_by_day(tables: SalesTables, target_dir: str) -> DataFrame:
         if "file_day" in tables.orders.columns:
             todays = todays.filter(F.col("file_day").isNull() if d is None else F.col("file_day") == F.lit(d))
         todays = todays.join(new_files.select("source_file"), "source_file", "left_semi")
-        line_winners(line_candidates(todays)).write.mode("append").parquet(parts)
+        winners.add(line_winners(line_candidates(todays)))
         new_files.write.mode("append").parquet(merged)
-    if spark.read.parquet(merged).isEmpty():
+    if not winners.parts:
         raise ValueError("no order records to merge")
-    return orders_clean_from_winners(line_winners(spark.read.parquet(parts)), tables.customers)
+    return orders_clean_from_winners(winners.read(), tables.customers)
 
 
 def records_of_days(orders: DataFrame, first_day: str, last_day: str) -> DataFrame:
