@@ -1,7 +1,7 @@
 """From raw documents to token shards, in five stages.
 
-Each stage reads what the one before it wrote. All but the last return documents with the
-columns they came with.
+Each stage reads what the one before it wrote. All but the last return whole rows of documents, with
+the columns and values they came with, whatever the columns are called.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from tillbook.session import work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     field = toxicity.train_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    tagged = toxicity.tag_toxicity(docs, field)
-    return tagged.where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    tagged = toxicity.tag_toxicity(docs.select("doc_id", "text"), field)
+    return docs.join(tagged.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,15 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark passages in a twentieth of their words or more."""
-    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return decontamination.with_contamination(found).where("not contaminated").select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontamination.with_contamination(decontamination.find_benchmark_passages(docs.select("doc_id", "text"), benchmark))
+    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the target mix of sources, each as often as the mix takes it."""
-    copies = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    mixed = source_mix.mix_sources(docs.select("doc_id", "text", "source"))
+    taken = mixed.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc_id")
+    return docs.join(taken, "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

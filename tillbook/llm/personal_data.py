@@ -203,27 +203,31 @@ class SpanField:
         return features.T @ (observed - expected)
 
 
-def train(texts: list[str], rounds: int = 80) -> SpanField:
+def train(
+    texts: list[str], rounds: int = 80, max_boundaries: int = 200, max_patterns: int = 600, max_times: int = 50
+) -> SpanField:
     """Learn span weights from what the strict patterns find. Regions that look alike count
-    together, up to 50 times."""
+    together, up to ``max_times``. Training leaves out regions of ``max_boundaries`` places where a span
+    may begin or end, or more, and all but the ``max_patterns`` most frequent kinds of region. Searches
+    leave out nothing."""
     seen: Counter = Counter()
     for text in texts:
         strict = strict_matches(text)
         for start, end in _regions(text, []):
             cuts, pairs, features = _candidates(text, start, end)
-            if pairs and len(cuts) < 200:
+            if pairs and len(cuts) < max_boundaries:
                 place = {c: k for k, c in enumerate(cuts)}
                 gold = frozenset((place.get(a), place.get(b), kind) for a, kind, b in strict if start <= a < end)
                 seen[len(cuts) - 1, tuple(pairs), features.tobytes(), gold] += 1
     field = SpanField(np.full((N_FEATURES, len(KINDS)), 0.0))
     field.weights[0] = -4.0
     size = np.full_like(field.weights, 1e-3)
-    common = seen.most_common(600)
+    common = seen.most_common(max_patterns)
     for _ in range(rounds if common else 0):
         slope = -0.1 * field.weights
         for (n, pairs, raw, gold), count in common:
             features = np.frombuffer(raw).reshape(-1, N_FEATURES)
-            slope += min(count, 50) * field.gradient(n, list(pairs), features, gold)
+            slope += min(count, max_times) * field.gradient(n, list(pairs), features, gold)
         size += slope**2
         field.weights += 0.5 * slope / np.sqrt(size)
     return field
