@@ -26,7 +26,8 @@ from tillbook.llm.fm_index import FMIndex
 from tillbook.llm.words import ALNUM, find_words, slices
 
 WINDOW = 13
-MAX_PHRASE_WORDS = 20_000_000
+#: Benchmark words searched for at a time; their phrases take about 300 bytes a word on the driver.
+MAX_PHRASE_WORDS = 1_000_000
 SHARD_BYTES = 4 << 20
 RESULTS = ("n_words", "spans", "items")
 
@@ -38,24 +39,22 @@ class Phrases:
     def __init__(self, items: pa.Table, window: int):
         texts = items.column("text").combine_chunks()
         words = find_words(texts, ALNUM)
-        hashes, counts = words.hashes(), words.counts()
-        self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
-        rows, names = [], []
-        for k, name in enumerate(items.column("item_id").to_pylist()):
-            of = numbers[words.bounds[k] : words.bounds[k + 1]] + 2
-            for i in range(max(1, counts[k] - window + 1) if counts[k] and name is not None else 0):
-                rows.append(tuple(of[i : i + window].tolist()))
-                names.append(name)
-        distinct = {row: i for i, row in enumerate(dict.fromkeys(rows))}
-        self.lengths = np.array([len(row) for row in distinct], np.int64)
-        self.symbols = np.zeros((len(distinct), window), np.int64)
-        for row, i in distinct.items():
-            self.symbols[i, : len(row)] = row
-        owners = np.array([distinct[row] for row in rows], np.int64)
-        self.names = np.array(names, object)
+        self.vocabulary, numbers = np.unique(words.hashes(), return_inverse=True)
+        names = np.array([*items.column("item_id").to_pylist(), None], object)[:-1]
+        item, at = words.owners(), np.arange(len(numbers))
+        left = words.bounds[item + 1] - at  # words from each one to the end of its item
+        begins = (left >= window) | ((left < window) & (at == words.bounds[item]))
+        at = np.flatnonzero(begins & np.array([name is not None for name in names], bool)[item])
+        item, left = item[at], left[at]
+        place = at[:, None] + np.arange(window)
+        inside = np.arange(window) < left[:, None]
+        rows = np.where(inside, numbers[np.where(inside, place, 0)] + 2, 0) if len(at) else np.zeros((0, window), np.int64)
+        self.symbols, owners = np.unique(rows, axis=0, return_inverse=True)
+        owners = owners.reshape(-1)
+        self.lengths = (self.symbols > 0).sum(axis=1)
         order = np.argsort(owners, kind="stable")
-        self.names = self.names[order]
-        self.first_name = np.searchsorted(owners[order], np.arange(len(distinct) + 1))
+        self.names = names[item[order]]
+        self.first_name = np.searchsorted(owners[order], np.arange(len(self.symbols) + 1))
 
     def numbered(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.vocabulary):
