@@ -15,11 +15,18 @@ from tillbook.llm.tables import stored
 from tillbook.session import work_dir
 
 
+def numbered_columns(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``doc_id`` and ``text`` called by number, so that none is called like
+    a column that a stage adds."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     field = toxicity.train_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    tagged = toxicity.tag_toxicity(docs.select("doc_id", "text"), field)
-    return docs.join(tagged.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    plain = numbered_columns(docs)
+    kept = toxicity.tag_toxicity(plain, field).where(F.col("score") < toxicity.THRESHOLD)
+    return kept.select(plain.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark passages in a twentieth of their words or more."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.with_contamination(decontamination.find_benchmark_passages(docs.select("doc_id", "text"), benchmark))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    plain = numbered_columns(docs)
+    found = decontamination.with_contamination(decontamination.find_benchmark_passages(plain, benchmark))
+    return found.where("not contaminated").select(plain.columns).toDF(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
