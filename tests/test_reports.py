@@ -7,6 +7,7 @@ from tests.oracle import assert_same_rows
 from tillbook import reports
 from tillbook.plans import (
     analytics_sql,
+    bridge_sql,
     exports_sql,
     feed_sql,
     history_sql,
@@ -14,6 +15,7 @@ from tillbook.plans import (
     products_sql,
     quality_sql,
     records_sql,
+    retention_sql,
     rolling_sql,
     summaries_sql,
 )
@@ -64,6 +66,8 @@ CASES = {
     "orders_asof_customer": history_sql.ORDERS_ASOF_CUSTOMER_SQL,
     "legacy_summary_check": legacy_sql.LEGACY_SUMMARY_CHECK_SQL,
     "legacy_orders_check": legacy_sql.LEGACY_ORDERS_CHECK_SQL,
+    "revenue_bridge": bridge_sql.REVENUE_BRIDGE_SQL,
+    "customer_retention": retention_sql.CUSTOMER_RETENTION_SQL,
     "order_feed_ingest": feed_sql.ORDER_FEED_INGEST_SQL,
     "order_feed_quarantine": feed_sql.ORDER_FEED_QUARANTINE_SQL,
 }

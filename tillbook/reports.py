@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans import (
     analytics,
     approx,
+    bridge,
     exports,
     feed,
     history,
@@ -23,6 +24,7 @@ from tillbook.plans import (
     products,
     quality,
     records,
+    retention,
     revisions,
     rolling,
     sales,
@@ -344,6 +346,11 @@ def business_rule_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.business_rule_scenarios(_tables(spark, tables_dir))
 
 
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the revenue of all valid lines becomes the summary's net revenue, in eight steps."""
+    return bridge.revenue_bridge(_tables(spark, tables_dir))
+
+
 # Incremental runs.
 
 DAY_RANGE = ("2025-03-10", "2025-03-16")
@@ -385,6 +392,11 @@ def rolling_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.rolling_unique_customers(_tables(spark, tables_dir), work_dir(spark, "customer_sets"))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a week, how many come back in each later week."""
+    return retention.customer_retention(_tables(spark, tables_dir))
+
+
 # The switch from the older script.
 
 
