@@ -317,11 +317,36 @@ def test_source_mix(spark, no_docs):
     for source, (size, source_size, target, taken, copies) in found.items():
         assert source_size == size and copies <= 3
         assert target == pytest.approx(targets[source])
-        assert abs(taken - target) <= 90
+        assert abs(taken - target) <= 1
     assert mixed.exceptAll(source_mix.mix_sources(frame.repartition(7))).count() == 0
     assert source_mix.mix_sources(no_docs).count() == 0
 
 
+def test_source_mix_follows_a_plain_ranking(spark):
+    """Of one source that gives a part of its words, the ranks taken are the first ones of all documents,
+    but for the last document, which fits best."""
+    rng = random.Random(4)
+    sizes = {k: rng.choice([1, 60, 200, 3000]) for k in range(400)}
+    rows = [(k, "w " * n, "a") for k, n in sizes.items()] + [(1000, "w " * sum(sizes.values()), "b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in source_mix.mix_sources(frame, weights=[1, 3]).collect()}
+    taken = {k for k in sizes if found[k].copies}
+    draws = spark.range(400).select("id", F.shiftrightunsigned(F.xxhash64("id", F.lit(17)), 11)).collect()
+    target, weight = found[0].target, {k: 0.5 if n < 50 else 1.0 for k, n in sizes.items()}
+    factor = target / sum(sizes[k] * weight[k] for k in sizes)
+
+    def rank(k: int, bits: int) -> float:
+        u, chance = (bits + 0.5) / 2**53, factor * weight[k]
+        return u / (1 - u) / (chance / (1 - chance))
+
+    order = [k for _, k in sorted((rank(k, bits), k) for k, bits in draws)]
+    first = next(n for n in range(400) if sum(sizes[k] for k in order[: n + 1]) > target)
+    assert set(order[:first]) <= taken and len(taken) <= first + 1
+    missing = target - sum(sizes[k] for k in order[:first])
+    nearest = min(abs(sizes[k] - missing) for k in order[first:])
+    assert abs(sum(sizes[k] for k in taken) - target) == pytest.approx(min(missing, nearest))
+
+
 @pytest.mark.parametrize("weight", [5, 0.1])
 def test_source_mix_ranks_no_source_that_whole_copies_fill(spark, monkeypatch, weight):
     tables = {}

@@ -4,8 +4,9 @@ Each source gets a share of all words by its weight, but at most ``MAX_REPEATS``
 it has; what it can't take is shared among the others by weight. Within a source, a
 document is due ``target / size`` copies on average, more or less by its own weight. Whole
 copies are certain. For the rest, documents are ranked by random odds divided by
-inclusion odds, and taken in this order until the source's words are full. So the number
-of words is fixed, and the chance of each document follows its share.
+inclusion odds, and taken in this order as long as they fit into the words that the source
+still has to give. The last place goes to the document whose size comes nearest to what is
+then missing. So the number of words is fixed, and the chance of each document follows its share.
 
 The cut in the order is found from sums over ``BINS`` ranges of rank, and then within the one
 range it falls into. Sources whose certain copies meet the target need no cut and aren't
@@ -35,8 +36,8 @@ def word_count(text: str) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
-    """Words that each source contributes. ``sizes`` has ``source`` and ``source_size``. Sources in
-    ascending order, null last, take the ``weights`` in turn."""
+    """``sizes`` (``source``, ``source_size`` and any others) with ``target``, the words that each source
+    contributes. Sources in ascending order, null last, take the ``weights`` in turn."""
     order = Window.orderBy(F.col("source").asc_nulls_last())
     turn = F.pmod(F.row_number().over(order) - 1, F.lit(len(weights)))
     weight = F.get(F.array(*(F.lit(float(w)) for w in weights)), turn)
@@ -53,8 +54,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     levels = ranked.withColumn("level", left / F.sum("source_weight").over(after))
     fits = F.when(F.col("level") * F.col("source_weight") <= F.col("cap"), F.col("level"))
     return levels.withColumn("level", F.max(fits).over(Window.partitionBy())).select(
-        "source",
-        "source_size",
+        *sizes.columns,
         F.least(F.col("cap"), F.coalesce("level", F.lit(0.0)) * F.col("source_weight")).alias("target"),
     )
 
@@ -79,7 +79,9 @@ def mix_sources(
     sized = stored(
         docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes"
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # summed as decimals, so that the order of rows doesn't matter
+    weighed = F.sum((F.col("size") * document_weight).cast("decimal(28,6)")).cast("double")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), weighed.alias("weighed"))
     targets = stored(source_targets(totals, weights, max_repeats), "mix-targets")
 
     # 53 random bits from the document's id, strictly between 0 and 1
@@ -89,7 +91,10 @@ def mix_sources(
     whole = F.round("share")
     is_whole = F.abs(F.col("target") - whole * F.col("source_size")) < 0.5
     certain = F.least(F.when(is_whole, whole).otherwise(F.floor("share")), F.lit(max_repeats)).cast("long")
-    chance = F.greatest(F.col("share") - F.col("certain"), F.lit(1e-12)) * document_weight
+    wanted = F.col("target") - F.col("certain") * F.col("source_size")
+    # chances add up to the words wanted: the sum of chance times size is that number
+    chance = F.when(F.col("weighed") > 0, wanted / F.col("weighed")).otherwise(0.0) * document_weight
+    chance = F.least(F.greatest(chance, F.lit(1e-12)), F.lit(1 - 1e-6))
     odds = (F.col("random") / (1 - F.col("random"))) / (F.col("chance") / (1 - F.col("chance")))
     ranked = (
         sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -103,7 +108,6 @@ def mix_sources(
         .withColumn("rank", F.col("odds") / (1 + F.col("odds")))
         .withColumn("bin", F.least(F.floor(F.col("rank") * BINS), F.lit(BINS - 1)).cast("int"))
     )
-    wanted = F.col("target") - F.col("certain") * F.col("source_size")
     closed = F.col("is_whole") | (F.col("certain") >= max_repeats)
     open_ = ranked.where((F.col("size") > 0) & ~closed)
     up_to = Window.partitionBy("source").orderBy("bin")
@@ -123,20 +127,31 @@ def mix_sources(
     in_order = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     last = (
         inside.withColumn("until", F.sum("size").over(in_order))
-        .where(F.col("until") - F.col("size") / 2 <= F.col("rest"))  # the nearer side of the target
-        .groupBy(F.col("source").alias("of"))
-        .agg(F.max("rank").alias("last"))
+        .where("until <= rest")
+        .groupBy(F.col("source").alias("last_of"))
+        .agg(F.max("rank").alias("last"), F.max("until").alias("filled"))
     )
     cuts = stored(
-        cut_bins.join(last.withColumnRenamed("of", "last_of"), F.col("of").eqNullSafe(F.col("last_of")), "left").select(
-            "of", F.coalesce("last", F.col("bin") / BINS).alias("last")
+        cut_bins.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").select(
+            "of",
+            F.coalesce("last", F.col("bin") / BINS).alias("last"),
+            (F.col("rest") - F.coalesce("filled", F.lit(0))).alias("missing"),
         ),
         "mix-cuts",
     )
-    extra = F.when(closed, 0).when(F.col("rank") <= F.coalesce("last", F.lit(1.0)), 1).otherwise(0)
+    off = F.abs(F.col("size") - F.col("missing"))
+    nearest = (
+        open_.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+        .where((F.col("rank") > F.col("last")) & (off < F.col("missing")))
+        .groupBy(F.col("source").alias("last_of"))
+        .agg(F.min_by("doc_id", F.struct(off, "rank", "doc_id")).alias("last_doc"))
+    )
+    ends = stored(cuts.join(nearest, F.col("of").eqNullSafe(F.col("last_of")), "left").drop("last_of"), "mix-ends")
+    is_taken = (F.col("rank") <= F.coalesce("last", F.lit(1.0))) | F.col("doc_id").eqNullSafe(F.col("last_doc"))
+    extra = F.when(closed, 0).when(is_taken, 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("certain") + extra).otherwise(0).cast("long")
     return (
-        ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
+        ranked.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
         .withColumn("copies", copies)
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
