@@ -243,6 +243,32 @@ def test_personal_data_beside_strict_matches():
     assert [text[a:b] for a, _, b, _ in personal_data.all_matches(text, field)] == text.split()[1:3]
 
 
+def test_personal_data_segmentation_is_the_best_of_all():
+    """Against every way to choose spans without overlaps, with made-up scores."""
+    rng = random.Random(2)
+    for _ in range(200):
+        spans = sorted({(i, i + rng.randint(1, 4)) for i in rng.choices(range(8), k=7)})
+        scored = [(i, j, 0, rng.random()) for i, j in spans]
+        value = {(i, j): score for i, j, _, score in scored}
+
+        def top(start: int) -> float:
+            return max([0.0, *(v + top(j) for (i, j), v in value.items() if i >= start)])
+
+        chosen = personal_data.SpanField().best(scored)
+        assert all(a[1] <= b[0] for a, b in zip(chosen, chosen[1:], strict=False))
+        assert sum(value[i, j] for i, j, _ in chosen) == pytest.approx(top(0))
+
+
+def test_personal_data_in_a_long_table_of_numbers(monkeypatch):
+    """Long stretches are searched piece by piece, with the same result for every length of piece."""
+    field = personal_data.train(PRIVATE * 5)
+    text = "12 34.5 " * 3000 + "x@y@z.org 4111 1111 1111 1111 " + "7-" * 500  # made up
+    found = personal_data.all_matches(text, field)
+    for piece in (3, 100, 10**6):
+        monkeypatch.setattr(personal_data, "PIECE", piece)
+        assert personal_data.all_matches(text, field) == found
+
+
 def test_toxicity_on_unseen_documents(spark, no_docs):
     rng = random.Random(3)
     bad = ["vilewort", "grimslur", "foulmouth"]  # made-up insults

@@ -11,8 +11,11 @@ bounded sample of documents (``TRAIN_DOCUMENTS``).
 from __future__ import annotations
 
 import re
+import sys
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -104,52 +107,108 @@ def _regions(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
         low = max(low, after)
 
 
-def _candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Token boundaries of a region, its candidate spans (first and last boundary), and their
-    features. A candidate has seven digits or an ``@`` and doesn't cut a word."""
-    cuts = [m.start() for m in _TOKEN.finditer(text, start, end)] + [end]
-    inner = [k for k, c in enumerate(cuts) if k in (0, len(cuts) - 1) or not (text[c - 1].isalnum() and text[c].isalnum())]
-    weight = np.concatenate([[0], np.cumsum([7 if c == "@" else "0" <= c <= "9" for c in text[start:end]])])
-    pairs, rows = [], []
-    for x, i in enumerate(inner):
-        for j in inner[x + 1 :]:
-            if j - i > MAX_TOKENS:
-                break
-            if weight[cuts[j] - start] - weight[cuts[i] - start] >= 7 and not text[cuts[i]].isspace():
-                pairs.append((i, j))
-                rows.append(_span_features(text[cuts[i] : cuts[j]]))
-    return cuts, pairs, np.array(rows, float).reshape(len(rows), N_FEATURES)
-
-
-def _span_features(span: str) -> list[bool]:
-    digits = digits_of(span)
-    n, rest = len(digits), set(span) - set("0123456789")
-    parts = span.split(".")
-    name, _, domain = span.partition("@")
-    clean_end = span[-1].isalnum()
-    return [
-        True,
+def _boundaries(text: str, start: int, end: int) -> np.ndarray:
+    """Where the tokens of a region begin, and its end."""
+    return np.fromiter(chain((m.start() for m in _TOKEN.finditer(text, start, end)), (end,)), np.int64)
+
+
+def _candidates(text: str, cuts: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate spans that begin at the boundaries ``low`` to ``high`` (exclusive) of a region, as first
+    and last boundary, and their features. A candidate has seven digits or an ``@`` and doesn't cut a word.
+
+    What a span holds is read from running counts over the stretch of text, so a span costs the same
+    however long it is."""
+    top = min(high + MAX_TOKENS, len(cuts) - 1)
+    base, part = int(cuts[low]), text[cuts[low] : cuts[top]]
+    at = cuts[low : top + 1] - base
+    code = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
+    plain = np.minimum(code, 128)
+    letter = _ASCII_LETTERS[plain]
+    for k in np.flatnonzero(code > 127):
+        letter[k] = part[k].isalpha()
+    digit = (code >= 48) & (code <= 57)
+    word = letter | digit
+    for k in np.flatnonzero(code > 127):
+        word[k] = part[k].isalnum()
+
+    # a boundary inside a word is none for spans, but at the ends of the region
+    free = np.ones(len(at), bool)
+    free[1:-1] = ~(word[at[1:-1] - 1] & word[at[1:-1]])
+    if low:
+        free[0] = not (text[base - 1].isalnum() and word[0])
+    if top < len(cuts) - 1:
+        free[-1] = not (word[-1] and text[cuts[top]].isalnum())
+    begins = np.flatnonzero(free[: high - low])
+    begins = begins[[not part[k].isspace() for k in at[begins]]]
+    first = np.repeat(begins, MAX_TOKENS)
+    last = first + np.tile(np.arange(1, MAX_TOKENS + 1), len(begins))
+    inside = last < len(at)
+    first, last = first[inside], last[inside]
+
+    digits, ats = _running(digit), _running(code == 64)
+    a, b = at[first], at[last]
+    fits = free[last] & ((digits[b] - digits[a] >= 7) | (ats[b] > ats[a]))
+    first, last, a, b = first[fits], last[fits], a[fits], b[fits]
+
+    def count(mask: np.ndarray) -> np.ndarray:
+        total = _running(mask)
+        return total[b] - total[a]
+
+    n, n_at = digits[b] - digits[a], ats[b] - ats[a]
+    space, dot, dash = count(code == 32), count(code == 46), count(code == 45)
+    other = b - a - n
+    # Card checksum: every second digit from the right counts double, so it depends on how many
+    # digits follow. One running sum for each of the two ways to begin.
+    value = np.where(digit, code.astype(np.int64) - 48, 0)
+    double = 2 * value - 9 * (value > 4)
+    odd = digits[:-1] % 2 == 1
+    sums = [_running(np.where(odd == way, value, double)) for way in (False, True)]
+    # the last digit of the span has the number digits[b] - 1 and counts once
+    single = (digits[b] - 1) % 2 == 1
+    luhn = np.where(single, sums[1][b] - sums[1][a], sums[0][b] - sums[0][a]) % 10 == 0
+    long_card = (n >= 14) & (n <= 19)
+    card_text = other == space + dash
+    head, clean_end = code[a], word[b - 1]
+    address = np.zeros(len(a), bool)
+    for k in np.flatnonzero((dot == 3) & (other == 3) & (n <= 12)):
+        numbers = part[a[k] : b[k]].split(".")
+        address[k] = all(0 < len(x) < 4 and int(x) < 256 for x in numbers)
+    mailbox = np.zeros(len(a), bool)
+    for k in np.flatnonzero(n_at == 1):
+        name, _, domain = part[a[k] : b[k]].partition("@")
+        mailbox[k] = bool(name) and "." in domain.strip(".")
+    features = [
+        np.ones(len(a), bool),
         clean_end,
-        span[0].isalnum(),
+        word[a],
         n < 10,
-        10 <= n <= 12,
+        (n >= 10) & (n <= 12),
         n > 15,
-        14 <= n <= 19 and rest <= set(" -") and passes_luhn(digits),
-        14 <= n <= 19 and not passes_luhn(digits),
-        rest <= set(" -"),
-        rest <= set(" ().-+"),
-        span[0] == "+",
-        span[0] in "+(" and 10 <= n <= 15 and clean_end,
-        len(parts) == 4 and rest == {"."} and all(p and len(p) < 4 and int(p) < 256 for p in parts),
-        bool(name and "@" not in domain and "." in domain.strip(".")),
-        "@" in span and " " not in span,
-        span.count("@") > 1,
-        any(c.isalpha() for c in span),
-        " " in span,
+        long_card & card_text & luhn,
+        long_card & ~luhn,
+        card_text,
+        other == space + dash + dot + count((code == 40) | (code == 41) | (code == 43)),
+        head == 43,
+        ((head == 43) | (head == 40)) & (n >= 10) & (n <= 15) & clean_end,
+        address,
+        mailbox,
+        (n_at > 0) & (space == 0),
+        n_at > 1,
+        count(letter) > 0,
+        space > 0,
     ]
+    return np.stack([first, last], axis=1) + low, np.stack(features, axis=1).astype(float)
 
 
+def _running(values: np.ndarray) -> np.ndarray:
+    """Sums of the values before each place."""
+    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+
+
+_ASCII_LETTERS = np.array([chr(c).isalpha() for c in range(128)] + [False])
 N_FEATURES = 18
+#: Boundaries whose candidate spans are scored at a time.
+PIECE = 8192
 
 
 class SpanField:
@@ -158,24 +217,37 @@ class SpanField:
     def __init__(self, weights: np.ndarray | None = None):
         self.weights = np.zeros((N_FEATURES, len(KINDS))) if weights is None else weights
 
-    def best(self, n: int, pairs: list[tuple[int, int]], features: np.ndarray) -> list[tuple[int, int, int]]:
-        """The best segmentation of ``n`` tokens: spans as (first, last boundary, kind)."""
+    def worthwhile(self, pairs: np.ndarray, features: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Candidates that score above 0, as first and last boundary, kind and score. No others can be
+        part of a best segmentation."""
         scores = features @ self.weights
-        ending: dict[int, list[int]] = {}
-        for k, (_, j) in enumerate(pairs):
-            ending.setdefault(j, []).append(k)
-        total, choice = [0.0] * (n + 1), [None] * (n + 1)
-        for j in range(1, n + 1):
-            total[j] = total[j - 1]
-            for k in ending.get(j, ()):
-                kind = int(scores[k].argmax())
-                if (s := total[pairs[k][0]] + scores[k, kind]) > total[j]:
-                    total[j], choice[j] = s, (pairs[k][0], j, kind)
-        out, j = [], n
-        while j > 0:
-            if choice[j]:
-                out.append(choice[j])
-            j = choice[j][0] if choice[j] else j - 1
+        kinds = scores.argmax(axis=1)
+        best = scores[np.arange(len(scores)), kinds]
+        good = best > 0
+        return zip(*pairs[good].T.tolist(), kinds[good].tolist(), best[good].tolist())
+
+    def best(self, spans: Iterable[tuple[int, int, int, float]]) -> list[tuple[int, int, int]]:
+        """The best segmentation of a region into ``spans`` (``worthwhile``) and single tokens, as
+        (first, last boundary, kind). ``spans`` come by first boundary."""
+        # totals change only where a span ends; each is final once all spans that end there have begun
+        ends, totals, choices = [0], [0.0], [None]
+        open_: dict[int, tuple[float, tuple[int, int, int]]] = {}
+        at = -1
+        for i, j, kind, score in chain(spans, [(sys.maxsize, 0, 0, 0.0)]):
+            for end in sorted(e for e in open_ if e <= i) if i > at else ():
+                total, span = open_.pop(end)
+                if total > totals[-1]:
+                    ends.append(end)
+                    totals.append(total)
+                    choices.append(span)
+            at = i  # all totals up to here are known
+            total = totals[-1] + score
+            if j not in open_ or total > open_[j][0]:
+                open_[j] = total, (i, j, kind)
+        out, k = [], len(ends) - 1
+        while k > 0:
+            out.append(choices[k])
+            k = bisect_right(ends, choices[k][0]) - 1
         return out[::-1]
 
     def gradient(self, n: int, pairs: list[tuple[int, int]], features: np.ndarray, gold: set) -> np.ndarray:
@@ -214,9 +286,13 @@ def train(
     for text in texts:
         strict = strict_matches(text)
         for start, end in _regions(text, []):
-            cuts, pairs, features = _candidates(text, start, end)
-            if pairs and len(cuts) < max_boundaries:
-                place = {c: k for k, c in enumerate(cuts)}
+            cuts = _boundaries(text, start, end)
+            if len(cuts) >= max_boundaries:
+                continue
+            spans, features = _candidates(text, cuts, 0, len(cuts) - 1)
+            if len(spans):
+                pairs = list(map(tuple, spans.tolist()))
+                place = {c: k for k, c in enumerate(cuts.tolist())}
                 gold = frozenset((place.get(a), place.get(b), kind) for a, kind, b in strict if start <= a < end)
                 seen[len(cuts) - 1, tuple(pairs), features.tobytes(), gold] += 1
     field = SpanField(np.full((N_FEATURES, len(KINDS)), 0.0))
@@ -248,9 +324,10 @@ def all_matches(text: str, field: SpanField) -> list[tuple[int, int, int, bool]]
     strict = strict_matches(text)
     found = [(*span, True) for span in strict]
     for start, end in _regions(text, strict):
-        cuts, pairs, features = _candidates(text, start, end)
-        if pairs:
-            found += [(cuts[i], kind, cuts[j], False) for i, j, kind in field.best(len(cuts) - 1, pairs, features)]
+        cuts = _boundaries(text, start, end)
+        pieces = ((low, min(low + PIECE, len(cuts) - 1)) for low in range(0, len(cuts) - 1, PIECE))
+        spans = chain.from_iterable(field.worthwhile(*_candidates(text, cuts, *piece)) for piece in pieces)
+        found += [(int(cuts[i]), kind, int(cuts[j]), False) for i, j, kind in field.best(spans)]
     return sorted(found)
 
 
