@@ -7,6 +7,8 @@ with money at two decimals, and comma-separated rejects with prices unrounded.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,11 +113,22 @@ def rejects_export(tables: SalesTables) -> DataFrame:
 
 
 def write_daily_files(
-    summary: DataFrame, folder: str, sep: str = SUMMARY_SEP, scale: int = 2, encoding: str = "UTF-8"
+    summary: DataFrame,
+    folder: str,
+    sep: str = SUMMARY_SEP,
+    scale: int = 2,
+    encoding: str = "UTF-8",
+    dates: Sequence[dt.date | None] = (),
 ) -> None:
     """One ``daily_summary_YYYYMMDD.csv`` in ``folder`` for each date of ``summary``; files of other
-    dates stay."""
-    write_named_files(daily_file_lines(summary, sep, scale), folder, encoding)
+    dates stay. Of ``dates``, those without rows get a file with the header alone, so that a date whose
+    sales have all moved elsewhere doesn't keep its old figures."""
+    lines = daily_file_lines(summary, sep, scale).drop("date")
+    if named := [(d,) for d in dates if d is not None]:
+        empty = summary.sparkSession.createDataFrame(named, "date date").join(summary.select("date"), "date", "left_anti")
+        header = empty.select(daily_file_name().alias("file_name"), F.lit(1).alias("line_no"), F.lit(sep.join(SUMMARY_COLUMNS)).alias("line"))
+        lines = lines.unionByName(header)
+    write_named_files(lines, folder, encoding)
 
 
 def write_all_dates_file(

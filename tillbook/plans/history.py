@@ -8,7 +8,9 @@ listings so far. So days may arrive in any order, and a day taken in again chang
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import name_date, order_date
@@ -63,6 +65,25 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     return parts.withColumn("newest", newest).where("revision = newest").select(*HISTORY_COLUMNS)
 
 
+def add_file_day(listings: DataFrame, folder: str, file_day: dt.date | None, revision: int, n_listings: int) -> None:
+    """Store the ``listings`` of one file day, and new versions of the customers in them. ``revision`` must be
+    higher than that of any day added before."""
+    spark = listings.sparkSession
+    stored = f"{folder}/listings/file_day={file_day}"
+    last_listings(listings).write.mode("overwrite").parquet(stored)
+    todays = spark.read.schema(_LISTED).parquet(stored)
+    listed = spark.read.schema(_LISTED).option("recursiveFileLookup", True).parquet(f"{folder}/listings")
+    touched = listed.join(todays.select("customer_id"), "customer_id", "left_semi")
+    marks = {"revision": F.lit(revision), "taken_day": F.lit(file_day).cast("date"), "n_listings": F.lit(n_listings).cast("long")}
+    versions(touched).withColumns(marks).write.mode("append").parquet(f"{folder}/versions")
+
+
+def last_revision(spark: SparkSession, folder: str) -> int:
+    """The highest revision in ``folder``, which is made ready for a first one when it is new."""
+    spark.createDataFrame([], _VERSIONS).write.mode("append").parquet(f"{folder}/versions")
+    return spark.read.schema(_VERSIONS).parquet(f"{folder}/versions").agg(F.max("revision")).first()[0] or 0
+
+
 def update_history(listings: DataFrame, folder: str) -> DataFrame:
     """Take the file days of ``listings`` that ``folder`` doesn't hold yet, or holds with another number
     of listings, into the history there, one after the other; return the whole history.
@@ -81,13 +102,7 @@ def update_history(listings: DataFrame, folder: str) -> DataFrame:
         if (file_day, n_listings) in done:
             continue
         revision += 1
-        stored = f"{folder}/listings/file_day={file_day}"
-        last_listings(listings.where(day.eqNullSafe(F.lit(file_day)))).write.mode("overwrite").parquet(stored)
-        todays = spark.read.schema(_LISTED).parquet(stored)
-        listed = spark.read.schema(_LISTED).option("recursiveFileLookup", True).parquet(f"{folder}/listings")
-        touched = listed.join(todays.select("customer_id"), "customer_id", "left_semi")
-        marks = {"revision": F.lit(revision), "taken_day": F.lit(file_day).cast("date"), "n_listings": F.lit(n_listings).cast("long")}
-        versions(touched).withColumns(marks).write.mode("append").parquet(f"{folder}/versions")
+        add_file_day(listings.where(day.eqNullSafe(F.lit(file_day))), folder, file_day, revision, n_listings)
     return read_history(spark, folder)
 
 
@@ -95,6 +110,21 @@ def customer_history(tables: SalesTables, folder: str) -> DataFrame:
     return update_history(tables.customer_listings, folder)
 
 
+def customer_versions(history: DataFrame) -> DataFrame:
+    """One row per customer, with all versions in order as ``versions``."""
+    version = F.struct("version", "valid_from", "city", "is_active")
+    return history.groupBy("customer_id").agg(F.sort_array(F.collect_list(version)).alias("versions"))
+
+
+def version_on(day: Column) -> Column:
+    """Of ``versions``, the one valid on ``day``: the first one when that is earlier than all, the latest
+    without a day."""
+    begun = F.filter("versions", lambda v: v["valid_from"].isNull() | (v["valid_from"] <= day))
+    return F.when(day.isNull(), F.element_at("versions", -1)).otherwise(
+        F.coalesce(F.try_element_at(begun, F.lit(-1)), F.element_at("versions", 1))
+    )
+
+
 def orders_asof_customer(orders: DataFrame, history: DataFrame) -> DataFrame:
     """``orders_clean`` with the city and activity that each customer had on the order date.
 
@@ -103,15 +133,8 @@ def orders_asof_customer(orders: DataFrame, history: DataFrame) -> DataFrame:
     left out. The versions of a customer are joined as one row, so no order appears twice; customers
     with very many orders are spread over several tasks."""
     deduped = cut_lineage(deduplicated_orders(orders).withColumn("order_date", order_date(F.col("created_at"))))
-    version = F.struct("version", "valid_from", "city", "is_active")
-    by_customer = history.groupBy("customer_id").agg(F.sort_array(F.collect_list(version)).alias("versions"))
-    hot = hot_keys(deduped, "customer_id")
-    joined = salted_join(deduped, by_customer, "customer_id", hot, ["order_id"])
-    begun = F.filter("versions", lambda v: v["valid_from"].isNull() | (v["valid_from"] <= F.col("order_date")))
-    valid = F.when(F.col("order_date").isNull(), F.element_at("versions", -1)).otherwise(
-        F.coalesce(F.try_element_at(begun, F.lit(-1)), F.element_at("versions", 1))
-    )
-    seen = joined.withColumn("valid", valid).where("valid.is_active")
+    joined = salted_join(deduped, customer_versions(history), "customer_id", hot_keys(deduped, "customer_id"), ["order_id"])
+    seen = joined.withColumn("valid", version_on(F.col("order_date"))).where("valid.is_active")
     return seen.withColumns({"city": F.col("valid.city"), "customer_version": F.col("valid.version")}).select(
         *ORDERS_CLEAN_COLUMNS, "customer_version"
     )

@@ -21,6 +21,7 @@ from tillbook.plans import (
     job,
     legacy,
     models,
+    nightly,
     products,
     quality,
     records,
@@ -372,6 +373,12 @@ def summary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.update_revisions(_tables(spark, tables_dir), work_dir(spark, "summary_revisions"))
 
 
+def nightly_sales_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales after taking in the order, feed and customer list files night by night, with each
+    customer's city and activity as of the order date."""
+    return nightly.nightly_sales_update(_tables(spark, tables_dir), work_dir(spark, "nightly_sales"))
+
+
 # Customers over time.
 
 
