@@ -73,6 +73,21 @@ def test_days_in_any_order(spark, scratch):
     assert rows(got) == WANT
 
 
+def test_nights_leave_earlier_orders_as_written(spark, scratch):
+    for days in ((1,), (2,), (3,)):
+        nightly.nightly_sales_update(_files(spark, *days), scratch)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/orders")
+    assert sorted(r.order_id or "" for r in written.collect()) == ["", "A", "B", "B", "D", "E", "F"]
+
+
+def test_night_left_open_is_taken_in_again(spark, scratch, monkeypatch):
+    nightly.nightly_sales_update(_files(spark, 1, 2), scratch)
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(nightly.NightlySales, "_enter", lambda *a: (_ for _ in ()).throw(InterruptedError()))
+        nightly.nightly_sales_update(_files(spark, 3), scratch)
+    assert rows(nightly.nightly_sales_update(_files(spark, 3), scratch)) == WANT
+
+
 def test_date_left_empty_keeps_a_file_without_rows(spark, scratch):
     only_b = _files(spark, 1)
     only_b.orders = only_b.orders.where("order_id = 'B'")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import strip_ws
 from tillbook.schemas import ORDER
+from tillbook.session import cut_lineage
 from tillbook.sinks.files import write_table
 from tillbook.sources.files import read_feed_files
 from tillbook.sources.tables import SalesTables
@@ -118,10 +119,11 @@ def _records(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_feed(feed: DataFrame, parse_once: bool = False) -> tuple[DataFrame, DataFrame]:
     """(accepted records with the columns of ``order_records``, quarantined lines with
-    ``file_name, line_no, line, reason``). Every line lands in exactly one of them."""
-    classified = classify_lines(feed)
+    ``file_name, line_no, line, reason``). Every line lands in exactly one of them. Each of the two
+    parses the feed when it is used; with ``parse_once``, the parsed lines are stored first."""
+    classified = cut_lineage(classify_lines(feed)) if parse_once else classify_lines(feed)
     accepted = _records(classified.filter(F.col("reason").isNull()))
     quarantined = classified.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"

@@ -9,6 +9,7 @@ listings so far. So days may arrive in any order, and a day taken in again chang
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ _VERSIONS = (
     "customer_id string, version int, city string, is_active boolean, valid_from date, valid_to date, "
     "revision int, taken_day date, n_listings long"
 )
+_MARKS = ("revision", "taken_day", "n_listings")
+_VERSION = ("version", "valid_from", "city", "is_active")
 
 
 def last_listings(listings: DataFrame) -> DataFrame:
@@ -43,9 +46,10 @@ def last_listings(listings: DataFrame) -> DataFrame:
     return numbered.groupBy("customer_id", "file_day").agg(last).select("customer_id", "last.*", "file_day")
 
 
-def versions(listed: DataFrame) -> DataFrame:
-    """The history (``HISTORY_COLUMNS``) that one listing per customer and file day gives."""
-    by_day = Window.partitionBy("customer_id").orderBy(F.col("file_day").asc_nulls_first())
+def versions(listed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The history (``HISTORY_COLUMNS``) that one listing per customer and file day gives, for each value of
+    the ``per`` columns, which come last."""
+    by_day = Window.partitionBy("customer_id", *per).orderBy(F.col("file_day").asc_nulls_first())
     content = F.struct("city", "is_active")
     changes = listed.withColumn("before", F.lag(content).over(by_day)).where(~content.eqNullSafe(F.col("before")))
     return changes.select(
@@ -55,6 +59,7 @@ def versions(listed: DataFrame) -> DataFrame:
         "is_active",
         F.col("file_day").alias("valid_from"),
         F.date_sub(F.lead("file_day").over(by_day), 1).alias("valid_to"),
+        *per,
     )
 
 
@@ -65,17 +70,20 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     return parts.withColumn("newest", newest).where("revision = newest").select(*HISTORY_COLUMNS)
 
 
-def add_file_day(listings: DataFrame, folder: str, file_day: dt.date | None, revision: int, n_listings: int) -> None:
-    """Store the ``listings`` of one file day, and new versions of the customers in them. ``revision`` must be
-    higher than that of any day added before."""
+def add_file_days(listings: DataFrame, folder: str, days: Sequence[tuple[dt.date | None, int, int]]) -> None:
+    """Store the ``listings`` of some file days, and for each day new versions of the customers in them, as
+    if the days had come one after the other. ``days`` has each day's file day, revision and number of
+    listings; revisions rise with the days, and are higher than those of any day added before."""
     spark = listings.sparkSession
-    stored = f"{folder}/listings/file_day={file_day}"
-    last_listings(listings).write.mode("overwrite").parquet(stored)
-    todays = spark.read.schema(_LISTED).parquet(stored)
-    listed = spark.read.schema(_LISTED).option("recursiveFileLookup", True).parquet(f"{folder}/listings")
-    touched = listed.join(todays.select("customer_id"), "customer_id", "left_semi")
-    marks = {"revision": F.lit(revision), "taken_day": F.lit(file_day).cast("date"), "n_listings": F.lit(n_listings).cast("long")}
-    versions(touched).withColumns(marks).write.mode("append").parquet(f"{folder}/versions")
+    stored = last_listings(listings).write.partitionBy("file_day").mode("overwrite")
+    stored.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/listings")
+    numbers = F.broadcast(spark.createDataFrame(list(days), "taken_day date, revision int, n_listings long"))
+    every = spark.read.schema(_LISTED).parquet(f"{folder}/listings")
+    numbered = every.join(numbers, F.col("file_day").eqNullSafe(F.col("taken_day")), "left")
+    touched = numbered.where("revision is not null").select("customer_id", *_MARKS)
+    known = numbered.select("customer_id", "city", "is_active", "file_day", F.coalesce("revision", F.lit(0)).alias("listed_in"))
+    then = known.join(touched, "customer_id").where("listed_in <= revision")
+    versions(then, per=_MARKS).write.mode("append").parquet(f"{folder}/versions")
 
 
 def last_revision(spark: SparkSession, folder: str) -> int:
@@ -102,7 +110,7 @@ def update_history(listings: DataFrame, folder: str) -> DataFrame:
         if (file_day, n_listings) in done:
             continue
         revision += 1
-        add_file_day(listings.where(day.eqNullSafe(F.lit(file_day))), folder, file_day, revision, n_listings)
+        add_file_days(listings.where(day.eqNullSafe(F.lit(file_day))), folder, [(file_day, revision, n_listings)])
     return read_history(spark, folder)
 
 
@@ -110,18 +118,27 @@ def customer_history(tables: SalesTables, folder: str) -> DataFrame:
     return update_history(tables.customer_listings, folder)
 
 
+def version_changes(spark: SparkSession, folder: str, since: int) -> DataFrame:
+    """What each revision after ``since`` made of a customer: ``customer_id, revision``, and all versions in
+    order ``before`` it (null for customers new then) and ``after`` it. Revisions are compared with what was
+    kept at ``since``, so one that was left open and is done again still shows its changes."""
+    parts = spark.read.schema(_VERSIONS).parquet(f"{folder}/versions")
+    after = parts.groupBy("customer_id", "revision").agg(F.sort_array(F.collect_list(F.struct(*_VERSION))).alias("after"))
+    by_revision = Window.partitionBy("customer_id").orderBy("revision")
+    return after.withColumn("before", F.lag("after").over(by_revision)).where(F.col("revision") > since)
+
+
 def customer_versions(history: DataFrame) -> DataFrame:
     """One row per customer, with all versions in order as ``versions``."""
-    version = F.struct("version", "valid_from", "city", "is_active")
-    return history.groupBy("customer_id").agg(F.sort_array(F.collect_list(version)).alias("versions"))
+    return history.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct(*_VERSION))).alias("versions"))
 
 
-def version_on(day: Column) -> Column:
-    """Of ``versions``, the one valid on ``day``: the first one when that is earlier than all, the latest
+def version_on(day: Column, versions: str = "versions") -> Column:
+    """Of the column ``versions``, the one valid on ``day``: the first one when that is earlier than all, the latest
     without a day."""
-    begun = F.filter("versions", lambda v: v["valid_from"].isNull() | (v["valid_from"] <= day))
-    return F.when(day.isNull(), F.element_at("versions", -1)).otherwise(
-        F.coalesce(F.try_element_at(begun, F.lit(-1)), F.element_at("versions", 1))
+    begun = F.filter(versions, lambda v: v["valid_from"].isNull() | (v["valid_from"] <= day))
+    return F.when(day.isNull(), F.element_at(versions, -1)).otherwise(
+        F.coalesce(F.try_element_at(begun, F.lit(-1)), F.element_at(versions, 1))
     )
 
 
