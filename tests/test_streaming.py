@@ -79,6 +79,11 @@ def test_merge_by_day_resumes_and_is_idempotent(spark, scratch, batch):
     assert _sorted(again) == _sorted(got)
 
 
+def test_merge_stores_all_new_days_in_one_pass(spark, scratch, batch):
+    incremental.merge_orders_by_day(batch, scratch)
+    assert len(os.listdir(f"{scratch}/winners/parts")) == 1
+
+
 def test_merge_takes_late_days_and_files_without_a_day(spark, scratch, batch):
     target = f"{scratch}/target"
     undated = {**ORDERS[0], "order_id": "U", "source_file": "/in/extra.json"}

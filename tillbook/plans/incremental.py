@@ -40,32 +40,28 @@ def merge_orders_by_day(tables: SalesTables, target_dir: str) -> DataFrame:
 
     Which files are merged, and with how many records, is kept in a list beside the winners. So
     late days, further files of an earlier day, grown files and files without a day all get
-    merged, in any order. Each day's winners are added as a part of their own, at a cost that
-    follows the day's size; parts are merged level by level, so that few are read (see
-    ``sinks.levels``). A stop between a part and its entry in the list only repeats that part, which
-    changes nothing."""
+    merged, in any order. The new files are read once, and each day's winners stored as a part of
+    their own; parts are merged level by level, so that few are read (see ``sinks.levels``). A stop
+    between a part and its entry in the list only repeats that part, which changes nothing."""
     spark = tables.spark
     merged = f"{target_dir}/merged_files"
     winners = LevelledTable(spark, f"{target_dir}/winners", line_winners)
-    day = file_date(F.col("source_file"))
     files = tables.orders.groupBy("source_file").agg(F.count("*").alias("n_records"))
     files.limit(0).write.mode("append").parquet(merged)  # an empty list on the first run
     known = spark.read.parquet(merged)
-    pending = cut_lineage(files.join(known, ["source_file", "n_records"], "left_anti"))
+    new_files = files.join(known, ["source_file", "n_records"], "left_anti")
+    pending = cut_lineage(new_files.withColumn("file_day", file_date(F.col("source_file"))))
     # one value per calendar day with new files: a short list, fetched to drive the loop
-    days = sorted(
-        (r["day"] for r in pending.select(day.alias("day")).distinct().collect()),
-        key=lambda d: (d is None, d),
-    )
-    for d in days:
-        of_day = day.isNull() if d is None else day == F.lit(d)
-        new_files = pending.where(of_day)
-        todays = tables.orders.filter(of_day)
-        if "file_day" in tables.orders.columns:
-            todays = todays.filter(F.col("file_day").isNull() if d is None else F.col("file_day") == F.lit(d))
-        todays = todays.join(new_files.select("source_file"), "source_file", "left_semi")
-        winners.add(line_winners(line_candidates(todays)))
-        new_files.write.mode("append").parquet(merged)
+    days = sorted((r["file_day"] for r in pending.select("file_day").distinct().collect()), key=lambda d: (d is None, d))
+    if days:
+        numbers = spark.createDataFrame([(d, n) for n, d in enumerate(days)], "day date, step int")
+        steps = pending.join(F.broadcast(numbers), F.col("file_day").eqNullSafe(F.col("day"))).select("source_file", "step")
+        stepped = tables.orders.join(F.broadcast(steps), "source_file")
+        parts = winners.write_each(line_winners(line_candidates(stepped, carried=["step"]), per=["step"]), "step")
+    for step, d in enumerate(days):
+        if step in parts:
+            winners.add_part(parts[step])
+        pending.where(F.col("file_day").eqNullSafe(F.lit(d))).drop("file_day").write.mode("append").parquet(merged)
     if not winners.parts:
         raise ValueError("no order records to merge")
     return orders_clean_from_winners(winners.read(), tables.customers)
