@@ -97,3 +97,12 @@ def test_feed_files_written_as_tables(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == len(CASES) - want_ok
     ok2, bad2 = run_feed_ingest(spark, f"{scratch}/feed", f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/out/order_records").count() == want_ok
+
+
+def test_stored_lines_are_not_parsed_again(spark):
+    lines = spark.createDataFrame([("f.jsonl", 1, '{"order_id": "O1"}'), ("f.jsonl", 2, "no JSON")], "file_name string, line_no long, line string")
+    for once in (False, True):
+        accepted, quarantined = ingest_feed(lines, parse_once=once)
+        for df in (accepted, quarantined):
+            assert ("parse_json" in df._jdf.queryExecution().optimizedPlan().toString()) != once
+        assert [r.order_id for r in accepted.collect()] == ["O1"] and [r.line_no for r in quarantined.collect()] == [2]

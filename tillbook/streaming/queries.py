@@ -95,7 +95,7 @@ def start_feed_ingest(feed: DataFrame, accepted_out: str, quarantine_out: str, c
     per micro-batch under ``batch=<id>``, replaced if the batch is replayed."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        accepted, quarantined = ingest_feed(batch)
+        accepted, quarantined = ingest_feed(batch, parse_once=True)
         accepted.write.mode("overwrite").parquet(f"{accepted_out}/batch={batch_id:012d}")
         quarantined.write.mode("overwrite").parquet(f"{quarantine_out}/batch={batch_id:012d}")
 
