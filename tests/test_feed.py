@@ -104,5 +104,5 @@ def test_stored_lines_are_not_parsed_again(spark):
     for once in (False, True):
         accepted, quarantined = ingest_feed(lines, parse_once=once)
         for df in (accepted, quarantined):
-            assert ("parse_json" in df._jdf.queryExecution().optimizedPlan().toString()) != once
+            assert ("parseJson" in df._jdf.queryExecution().optimizedPlan().toString()) != once
         assert [r.order_id for r in accepted.collect()] == ["O1"] and [r.line_no for r in quarantined.collect()] == [2]
