@@ -172,7 +172,9 @@ class NightlySales:
         since = self.nights[-1].revision if self.nights else 0
         numbers = self.spark.createDataFrame([(r, n) for n, r in reversed(revisions.items())], "revision int, revised int")
         numbers = numbers.groupBy("revision").agg(F.min("revised").alias("revised"))
-        revised = version_changes(self.spark, self._history, since).join(F.broadcast(numbers), "revision")
+        # revisions of nights left open count for the first night now taken in
+        counted = F.greatest("revision", F.lit(min(revisions.values())))
+        revised = version_changes(self.spark, self._history, since).withColumn("revision", counted).join(F.broadcast(numbers), "revision")
         seen = held.join(revised, "customer_id").where("night < revised and (until is null or revised < until)")
         placed = [F.struct(v["city"], v["is_active"]) for v in (version_on(F.col("date"), c) for c in ("before", "after"))]
         by_customers = seen.where(F.col("before").isNull() | (placed[0] != placed[1])).select("date", F.col("revised").alias("night"))
