@@ -164,3 +164,13 @@ def test_rejects_and_dedup_streams_across_restart(spark, scratch, batch):
     assert _sorted(spark.read.parquet(rej[0])) == _sorted(sales.rejected_items(batch))
     ids = [r.order_id for r in spark.read.parquet(dd[0]).collect()]
     assert sorted(ids) == ["A", "B", "C", "D"]
+
+
+def test_daily_sales_batch_stores_only_its_own_orders(spark, scratch, batch):
+    _stage(spark, ORDERS, ORDER_RECORD, f"{scratch}/src", [1, 2, 3])
+    stream = order_record_stream(spark, f"{scratch}/src/*")
+    queries.start_daily_city_sales(stream, batch.customers, batch.refunds, f"{scratch}/out", f"{scratch}/ckpt")
+    stored = spark.read.parquet(f"{scratch}/out/lines")
+    assert sorted((r.batch, r.order_id or "") for r in stored.collect()) == [(0, "A"), (0, "B"), (1, "A"), (1, "C"), (2, ""), (2, "B"), (2, "D")]
+    beaten = spark.read.parquet(f"{scratch}/out/beaten")
+    assert sorted((r.order_id, r.of_batch) for r in beaten.collect()) == [("A", 1), ("B", 0)]

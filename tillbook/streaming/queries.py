@@ -8,14 +8,15 @@ Exactly-once output:
   micro-batch id, overwritten when a batch is replayed;
 - refund totals live in Spark's streaming aggregation state;
 - order dedup keeps each order id's first record in the same kind of state;
-- the daily summary is rebuilt per batch into committed versions
-  (``sinks.versioned``), touching only the dates the batch affects.
+- the daily summary keeps each batch's order lines by batch too, and is written in committed
+  versions (``sinks.versioned``), recomputing only the dates the batch affects.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import file_date, order_date
@@ -112,10 +113,10 @@ def start_daily_city_sales(
 ) -> StreamingQuery:
     """Keep the daily summary current as order records arrive.
 
-    Each micro-batch merges its candidate lines into the order winners (a committed
-    version per batch), finds the orders whose winner changed, and recomputes the
-    summary rows of just the dates those orders left or entered; other dates are
-    carried over from the previous version."""
+    Each micro-batch stores the winning line of each of its orders once, as a part of ``<out>/lines``.
+    Where an earlier batch has a line of the same order, the later of the two is listed in ``<out>/beaten``.
+    Then the summary rows of just the dates that the batch touches are recomputed, from the lines of
+    those dates that aren't beaten; other dates are carried over from the previous version."""
     spark = records.sparkSession
     # The static sides are reduced once, before the stream starts, and kept in the
     # shared checkpoint folder instead of being recomputed by every micro-batch.
@@ -123,36 +124,40 @@ def start_daily_city_sales(
     refund_sums = cut_lineage(refund_totals(refunds))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        winners_store = VersionedTable(spark, f"{out}/winners")
-        summary_store = VersionedTable(spark, f"{out}/summary")
-        previous = winners_store.latest(below=batch_id)
-        candidates = line_winners(line_candidates(batch))
-        if previous is None:
-            old = None
-            merged = candidates
-        else:
-            old = winners_store.read(previous)
-            merged = line_winners(old.unionByName(candidates))
-        winners = winners_store.write(merged, batch_id)
-
-        new_dates = candidates.select(order_date(F.col("created_at")).alias("date"))
-        if old is None:
-            affected = new_dates.distinct()
-        else:
-            beaten = candidates.alias("c").join(old.alias("o"), F.col("c.order_id").eqNullSafe(F.col("o.order_id")))
-            beaten = beaten.filter(winner_key("c.") < winner_key("o."))
-            old_dates = beaten.select(order_date(F.col("o.created_at")).alias("date"))
-            affected = new_dates.unionByName(old_dates).distinct()
-
-        orders = join_refunds(winners_as_orders(winners), refund_sums).withColumn(
-            "date", order_date(F.col("created_at"))
+        part = f"batch={batch_id:012d}"
+        won = line_winners(line_candidates(batch)).withColumn("date", order_date(F.col("created_at")))
+        won.sortWithinPartitions("date").write.mode("overwrite").parquet(f"{out}/lines/{part}")
+        stored = T.StructType([*won.schema.fields, T.StructField("batch", T.LongType())])
+        lines = spark.read.schema(stored).parquet(f"{out}/lines").where(F.col("batch") <= batch_id)
+
+        ranked = lines.select("order_id", "batch", "date", winner_key().alias("key"))
+        new, old = ranked.where(F.col("batch") == batch_id).alias("n"), ranked.where(F.col("batch") < batch_id).alias("o")
+        both = old.join(new, F.col("n.order_id").eqNullSafe(F.col("o.order_id")))
+        loser = F.when(F.col("n.key") < F.col("o.key"), F.struct("o.order_id", "o.batch", "o.date")).otherwise(
+            F.struct("n.order_id", "n.batch", "n.date")
+        )
+        # named apart from the part's own ``batch``
+        found = both.select(loser.alias("l")).select("l.order_id", F.col("l.batch").alias("of_batch"), "l.date").distinct()
+        found.write.mode("overwrite").parquet(f"{out}/beaten/{part}")
+        listed = T.StructType([*found.schema.fields, T.StructField("batch", T.LongType())])
+        beaten = spark.read.schema(listed).parquet(f"{out}/beaten").where(F.col("batch") <= batch_id)
+
+        touched = new.select("date").union(beaten.where(F.col("batch") == batch_id).select("date")).distinct()
+        dates = [r["date"] for r in touched.select(F.col("date").cast("string")).collect()]  # calendar days
+        affected = F.col("date").isin([F.lit(d).cast("date") for d in dates if d is not None])
+        if None in dates:
+            affected = affected | F.col("date").isNull()
+
+        lost = beaten.where(affected).select(F.col("order_id").alias("id"), "of_batch")
+        standing = lines.where(affected).join(
+            lost, F.col("order_id").eqNullSafe(F.col("id")) & (F.col("batch") == F.col("of_batch")), "left_anti"
         )
-        touched = orders.join(affected, orders["date"].eqNullSafe(affected["date"]), "left_semi")
-        fresh = finish_money(city_channel_totals(touched, listings, ["date"])).select(*SUMMARY_COLUMNS)
+        orders = join_refunds(winners_as_orders(standing, carried=["date"]), refund_sums)
+        fresh = finish_money(city_channel_totals(orders, listings, ["date"])).select(*SUMMARY_COLUMNS)
+        summary_store = VersionedTable(spark, f"{out}/summary")
         prior = summary_store.latest(below=batch_id)
         if prior is not None:
-            kept = summary_store.read(prior)
-            kept = kept.join(affected, kept["date"].eqNullSafe(affected["date"]), "left_anti")
+            kept = summary_store.read(prior).where(~F.coalesce(affected, F.lit(False)))
             fresh = kept.unionByName(fresh)
         summary_store.write(sort_rows(fresh, ["date", "city", "channel"]), batch_id)
 
