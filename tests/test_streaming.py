@@ -174,3 +174,12 @@ def test_daily_sales_batch_stores_only_its_own_orders(spark, scratch, batch):
     assert sorted((r.batch, r.order_id or "") for r in stored.collect()) == [(0, "A"), (0, "B"), (1, "A"), (1, "C"), (2, ""), (2, "B"), (2, "D")]
     beaten = spark.read.parquet(f"{scratch}/out/beaten")
     assert sorted((r.order_id, r.of_batch) for r in beaten.collect()) == [("A", 1), ("B", 0)]
+
+
+def test_dedup_keeps_ids_alone_between_batches(spark, scratch, batch):
+    _stage(spark, ORDERS, ORDER_RECORD, f"{scratch}/src", [1, 2, 3])
+    queries.start_order_dedup(order_record_stream(spark, f"{scratch}/src/*"), f"{scratch}/dd", f"{scratch}/ckpt")
+    assert not os.path.exists(f"{scratch}/ckpt/state")
+    seen = spark.read.parquet(f"{scratch}/ckpt/seen")
+    assert seen.columns == ["order_id", "batch"]
+    assert sorted((r.batch, r.order_id) for r in seen.collect()) == [(0, "A"), (0, "B"), (1, "C"), (2, "D")]

@@ -7,7 +7,7 @@ Exactly-once output:
 - rejected lines and feed output go to Spark's file sink or to folders keyed by
   micro-batch id, overwritten when a batch is replayed;
 - refund totals live in Spark's streaming aggregation state;
-- order dedup keeps each order id's first record in the same kind of state;
+- order dedup keeps the ids it has passed on beside the checkpoint's own files, by batch;
 - the daily summary keeps each batch's order lines by batch too, and is written in committed
   versions (``sinks.versioned``), recomputing only the dates the batch affects.
 """
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.dates import file_date, order_date
 from tillbook.functions.numbers import fill_zero, parse_amount
 from tillbook.operators.customers import active_customers, listing_counts
+from tillbook.operators.dedup import keep_first
 from tillbook.operators.joins import join_refunds
 from tillbook.operators.lines import filter_paid, item_lines, rejected_price
 from tillbook.operators.orders import line_candidates, line_winners, winner_key, winners_as_orders
@@ -74,21 +75,23 @@ def start_order_dedup(records: DataFrame, out: str, checkpoint: str, until_done:
     """Pass on each non-null order id once, its first record in arrival order (file day, file,
     position).
 
-    A streaming aggregate keeps each id's first record and the time of the micro-batch that first had it.
-    After each batch Spark reports the ids that the batch held; those whose first batch it was are written
-    under ``batch=<id>``, replaced if the batch is replayed. A replayed batch has the time it had before."""
-    arrival = F.struct(file_date(F.col("source_file")).isNull(), file_date(F.col("source_file")), "source_file", "record_pos")
-    content = F.struct(*[c for c in DEDUP_COLUMNS if c != "order_id"])
-    timed = records.filter(F.col("order_id").isNotNull()).withColumn("seen", F.current_timestamp())
-    firsts = timed.groupBy("order_id").agg(
-        F.min_by(content, arrival).alias("first"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
-    )
+    The ids passed on are kept in ``<checkpoint>/seen``, a part per micro-batch: on disk, since all ids
+    ever seen outgrow the memory of a state store. A batch compares its ids with the parts of earlier
+    batches only, and replaces its own output and part when it is replayed."""
+    seen = f"{checkpoint}/seen"
+    none = records.sparkSession.range(0).select(F.lit("").alias("order_id"))
+    none.write.mode("overwrite").parquet(f"{seen}/batch=-1")  # so that the first batch finds a table
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("first_seen = last_seen").select("order_id", "first.*").select(*DEDUP_COLUMNS)
-        new.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        spark, part = batch.sparkSession, f"batch={batch_id:012d}"
+        dated = batch.filter(F.col("order_id").isNotNull()).withColumn("day", file_date(F.col("source_file")))
+        firsts = keep_first(dated, ["order_id"], ["day", "source_file", "record_pos"], DEDUP_COLUMNS[1:])
+        earlier = spark.read.schema("order_id string, batch long").parquet(seen).where(F.col("batch") < batch_id)
+        firsts.join(earlier, "order_id", "left_anti").write.mode("overwrite").parquet(f"{out}/{part}")
+        passed_on = spark.read.parquet(f"{out}/{part}").select("order_id")
+        passed_on.write.mode("overwrite").parquet(f"{seen}/{part}")
 
-    return _run(firsts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, until_done)
+    return _run(records.writeStream.foreachBatch(publish), checkpoint, until_done)
 
 
 def start_feed_ingest(feed: DataFrame, accepted_out: str, quarantine_out: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
