@@ -43,3 +43,10 @@ def test_empty_array_and_missing_file(spark, scratch):
     assert read_json_array(spark, _write(scratch, " [ ] ")).count() == 0
     with pytest.raises(FileNotFoundError, match="none.json"):
         read_json_array(spark, f"{scratch}/none.json")
+
+
+def test_small_ranges_share_tasks(spark, scratch):
+    path = _write(scratch, json.dumps([{"order_id": f"O{k}"} for k in range(500)]))
+    read = read_json_array(spark, path, part_bytes=20)
+    assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted((r.position, r.order_id) for r in read.collect()) == [(k, f"O{k}") for k in range(500)]

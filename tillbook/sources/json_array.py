@@ -94,7 +94,7 @@ def _records(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
     for batch in batches:
         for start, end, inside, depth, position in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            stop = end
+            stop = min(file.size, end + _MORE_BYTES)
             while True:  # until the last record and what follows it are complete
                 data = file.read(start, stop)
                 at, steps, _ = _braces(data, inside)
@@ -120,6 +120,12 @@ def _records(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield pa.record_batch([pa.array(range(position, position + own), pa.int64()), pa.array(texts, pa.string())], names=["position", "text"])
 
 
+def _tasks(spark: SparkSession, parts: int, size: int) -> int:
+    """How many tasks share ``parts`` ranges: all cores get some, and with a large file each task takes about
+    ``PART_BYTES`` of it, range by range, so that starting tasks costs little beside reading."""
+    return max(1, min(parts, max(spark.sparkContext.defaultParallelism, size // PART_BYTES)))
+
+
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType = ORDER, part_bytes: int = PART_BYTES) -> DataFrame:
     """The objects of the JSON array that is the whole file at ``path``, one row each: ``position`` in the
     array, from 0, then the fields of ``schema``. Result and order are the same for any ``part_bytes``.
@@ -128,7 +134,7 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType = ORDER
     a value that doesn't fit its field. ``path`` is a path or URI that executors and driver can open."""
     size = _File(path).size
     n = max(1, -(-size // part_bytes))
-    ranges = spark.range(n, numPartitions=n).select(
+    ranges = spark.range(n, numPartitions=_tasks(spark, n, size)).select(
         (F.col("id") * part_bytes).alias("start"), ((F.col("id") + 1) * part_bytes).alias("end")
     )
     kinds = "start long, end long, inside boolean, turns long, deeper long, levels array<long>, counts array<long>"
@@ -142,7 +148,8 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType = ORDER
     if inside or depth or (not position and not (size < PART_BYTES and _EMPTY.fullmatch(_File(path).read(0, size)))):
         raise ValueError(f"{path} is cut short, or not one JSON array of objects")
     starts = spark.createDataFrame(parts, "start long, end long, inside boolean, depth long, position long")
-    texts = starts.repartition(max(1, len(parts)), "start").mapInArrow(lambda rows: _records(path, rows), "position long, text string")
+    shared = starts.repartitionByRange(_tasks(spark, len(parts), size), "start")
+    texts = shared.mapInArrow(lambda rows: _records(path, rows), "position long, text string")
     with_rest = T.StructType([*schema.fields, T.StructField("unread", T.StringType())])
     read = texts.select("position", F.from_json("text", with_rest, {"columnNameOfCorruptRecord": "unread"}).alias("record"))
     checked = F.when(F.col("record.unread").isNull(), F.col("record")).otherwise(
